@@ -19,9 +19,9 @@ def clock_to_seconds(col: Column | str, strict: bool = True) -> Column:
     """
     c = trim_space(F.col(col) if isinstance(col, str) else col)
     ok = c.rlike(CLOCK_PATTERN)
-    secs = (F.regexp_extract(c, CLOCK_PATTERN, 1).cast("long") * 3600
-            + F.regexp_extract(c, CLOCK_PATTERN, 2).cast("long") * 60
-            + F.regexp_extract(c, CLOCK_PATTERN, 3).cast("long"))
+    secs = (F.regexp_extract(c, CLOCK_PATTERN, 1).try_cast("long") * 3600
+            + F.regexp_extract(c, CLOCK_PATTERN, 2).try_cast("long") * 60
+            + F.regexp_extract(c, CLOCK_PATTERN, 3).try_cast("long"))
     if not strict:
         return F.when(ok, secs)
     bad = F.raise_error(F.concat(F.lit("unparseable service clock: '"),

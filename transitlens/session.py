@@ -37,6 +37,7 @@ def build_session(master: str | None = None, app_name: str = "transitlens",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.ui.enabled": "false",
+        "spark.driver.memory": os.environ.get("TRANSITLENS_DRIVER_MEMORY", "16g"),
     }
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
