@@ -106,9 +106,14 @@ def first_of_each_report(df: DataFrame, key: str = "identifier_hash") -> DataFra
     return df.withColumn("__rank", F.row_number().over(w)).filter("__rank = 1").drop("__rank")
 
 
-def storable_pings(positions: DataFrame, polls: DataFrame) -> DataFrame:
-    """Decoded, complete, projected and aged pings of valid polls, before dedupe."""
-    heads = valid_polls(polls).select(F.col("id").alias("poll_id"), "header_timestamp")
+def storable_pings(positions: DataFrame, polls: DataFrame, poll_columns: tuple[str, ...] = ()) -> DataFrame:
+    """Decoded, complete, projected and aged pings of valid polls, before dedupe.
+
+    ``positions`` may be a streaming DataFrame (the polls are then joined as
+    a static table each micro-batch); ``poll_columns`` carries extra poll
+    fields such as ``received_at`` along.
+    """
+    heads = valid_polls(polls).select(F.col("id").alias("poll_id"), "header_timestamp", *poll_columns)
     pings = decode_positions(positions).join(heads, "poll_id", "inner").filter(incomplete_reason().isNull())
     pings = project_to_grid(pings, "latitude", "longitude")
     pings = pings.withColumn("position_delay_seconds", seconds_between("header_timestamp", "timestamp"))
