@@ -1,0 +1,137 @@
+"""Reference SQL for queries whose result plain SQL can state exactly.
+
+Each constant is DuckDB SQL over the stored tables registered as views under
+their own names (``feed_polls``, ``vehicle_positions`` ...). The tests run
+the Spark job and the SQL over the same small tables and compare the rows.
+Queries that need the grid projection or ordered windows over derived
+tables are tested against hand-worked cases instead.
+"""
+
+VALIDATE_POLLS_SQL = """
+SELECT id, header_timestamp, gtfs_realtime_version,
+       CASE incrementality WHEN 0 THEN 'FULL_DATASET' WHEN 1 THEN 'DIFFERENTIAL' END AS incrementality_name,
+       CASE WHEN header_timestamp IS NULL OR gtfs_realtime_version IS NULL OR incrementality IS NULL
+                 THEN 'missing_field'
+            WHEN gtfs_realtime_version <> '2.0' THEN 'bad_version'
+            WHEN incrementality <> 0 THEN 'not_full_dataset' END AS reject_reason
+FROM feed_polls
+"""
+
+QUARANTINED_POLLS_SQL = """
+WITH v AS (
+  SELECT id AS poll_id,
+         CASE WHEN header_timestamp IS NULL OR gtfs_realtime_version IS NULL OR incrementality IS NULL
+                   THEN 'missing_field'
+              WHEN gtfs_realtime_version <> '2.0' THEN 'bad_version'
+              WHEN incrementality <> 0 THEN 'not_full_dataset' END AS reason
+  FROM feed_polls)
+SELECT v.poll_id, v.reason, (SELECT count(*) FROM vehicle_positions p WHERE p.poll_id = v.poll_id) AS entities
+FROM v WHERE v.reason IS NOT NULL
+"""
+
+INCOMPLETE_PINGS_SQL = """
+SELECT id, CASE WHEN latitude IS NULL OR longitude IS NULL THEN 'no_position'
+                WHEN vehicle_id IS NULL THEN 'no_vehicle' END AS reject_reason
+FROM vehicle_positions
+"""
+
+POSITION_AGE_SQL = """
+SELECT p.id, CAST(epoch(f.header_timestamp) - epoch(p.timestamp) AS BIGINT) AS position_delay_seconds
+FROM vehicle_positions p LEFT JOIN feed_polls f ON f.id = p.poll_id
+"""
+
+ALERTED_ENTITIES_SQL = """
+SELECT DISTINCT poll_id, entity_id FROM (
+  SELECT poll_id, entity_id FROM vehicle_positions WHERE has_alert
+  UNION ALL
+  SELECT poll_id, entity_id FROM trip_updates WHERE has_alert)
+"""
+
+POLL_NUMBERS_SQL = """
+SELECT id, row_number() OVER (ORDER BY received_at, id) - 1 AS poll_number FROM feed_polls
+"""
+
+FEED_VERSION_TIMES_SQL = """
+SELECT path,
+       CASE WHEN regexp_matches(feed_version, '^[0-9]{8}_[0-9]{6}$')
+            THEN try_strptime(feed_version, '%Y%m%d_%H%M%S') END AS version_time
+FROM archive_files WHERE kind = 'timetable'
+"""
+
+LATEST_BASE_TIMETABLE_SQL = """
+SELECT id, timetable_path, created_date, feed_update_time
+FROM timetable_versions WHERE adjusted = false
+ORDER BY created_date DESC, id DESC LIMIT 1
+"""
+
+TIMETABLE_KEY_CHECKS_SQL = """
+WITH st AS (SELECT count(*) AS n FROM (SELECT trip_id, stop_sequence FROM gtfs_stop_times
+                                       GROUP BY ALL HAVING count(*) > 1)),
+     sk AS (SELECT count(*) AS n FROM (SELECT stop_id FROM gtfs_stops GROUP BY ALL HAVING count(*) > 1)),
+     uk AS (SELECT count(*) AS n FROM gtfs_stop_times t WHERE NOT EXISTS
+              (SELECT 1 FROM gtfs_stops s WHERE s.stop_id = t.stop_id)),
+     un AS (SELECT count(*) AS n FROM gtfs_stops s WHERE NOT EXISTS
+              (SELECT 1 FROM gtfs_stop_times t WHERE s.stop_id = t.stop_id))
+SELECT 'stop_times_key' AS "check", n AS offending, n = 0 AS passed FROM st
+UNION ALL SELECT 'stops_key', n, n = 0 FROM sk
+UNION ALL SELECT 'unknown_stop', n, n = 0 FROM uk
+UNION ALL SELECT 'unused_stop', n, true FROM un
+"""
+
+PREDICTED_STOPS_SQL = """
+SELECT update_id, CAST(i - 1 AS INTEGER) AS update_index, poll_id,
+       nullif(regexp_replace(trip.trip_id, '^\\s+|\\s+$', '', 'g'), '') AS trip_id,
+       u.stop_sequence, u.stop_id,
+       CASE coalesce(u.schedule_relationship, 0) WHEN 0 THEN 'SCHEDULED' WHEN 1 THEN 'SKIPPED'
+            WHEN 2 THEN 'NO_DATA' END AS schedule_relationship,
+       u.arrival.delay AS arrival_delay, u.arrival."time" AS arrival_time,
+       u.arrival.uncertainty AS arrival_uncertainty,
+       u.departure.delay AS departure_delay, u.departure."time" AS departure_time,
+       u.departure.uncertainty AS departure_uncertainty
+FROM (SELECT *, unnest(stop_time_update) AS u, generate_subscripts(stop_time_update, 1) AS i FROM trip_updates)
+"""
+
+REPORT_GROUPS_SQL = """
+SELECT min(id) AS id, arg_min(poll_id, id) AS poll_id, count(*) - 1 AS repeats
+FROM vehicle_positions
+GROUP BY trip_id, route_id, direction_id, start_time, start_date, schedule_relationship, vehicle_id,
+         vehicle_label, vehicle_license_plate, vehicle_wheelchair_accessible, latitude, longitude, bearing,
+         odometer, speed, current_stop_sequence, stop_id, current_status, "timestamp", congestion_level,
+         occupancy_status, is_deleted
+"""
+
+LATLON_BOX_SQL = """
+SELECT id, latitude, longitude FROM vehicle_positions
+WHERE latitude BETWEEN 53.0 AND 54.0 AND longitude BETWEEN -2.0 AND -1.0
+"""
+
+COLLECTOR_LOG_FIELDS_SQL = """
+WITH m AS (
+  SELECT log_file, line_number,
+         regexp_extract(text, '^(\\d{2}-\\d{2}-\\d{4}) (\\d{2}:\\d{2}:\\d{2}) \\[([^\\]]*)\\] \\[([^\\]]*)\\](?: (.*))?$',
+                        ['d', 't', 'm', 'l', 'msg']) AS g
+  FROM collector_logs
+  WHERE regexp_matches(text, '^\\d{2}-\\d{2}-\\d{4} \\d{2}:\\d{2}:\\d{2} \\[[^\\]]*\\] \\[[^\\]]*\\](?: .*)?$'))
+SELECT log_file, line_number,
+       try_strptime(g.d || ' ' || g.t, '%d-%m-%Y %H:%M:%S') AS "time",
+       regexp_replace(g.m, '^\\s+|\\s+$', '', 'g') AS module,
+       regexp_replace(g.l, '^\\s+|\\s+$', '', 'g') AS level,
+       g.msg AS message
+FROM m
+"""
+
+ORACLES = {
+    "validate_polls": VALIDATE_POLLS_SQL,
+    "quarantine_snapshots": QUARANTINED_POLLS_SQL,
+    "complete_positions": INCOMPLETE_PINGS_SQL,
+    "position_age": POSITION_AGE_SQL,
+    "alert_ids": ALERTED_ENTITIES_SQL,
+    "number_polls": POLL_NUMBERS_SQL,
+    "feed_versions": FEED_VERSION_TIMES_SQL,
+    "latest_timetable": LATEST_BASE_TIMETABLE_SQL,
+    "timetable_key_check": TIMETABLE_KEY_CHECKS_SQL,
+    "trip_update_stops": PREDICTED_STOPS_SQL,
+    "dedupe_positions": REPORT_GROUPS_SQL,
+    "within_latlon_box": LATLON_BOX_SQL,
+    "log_lines": COLLECTOR_LOG_FIELDS_SQL,
+}
