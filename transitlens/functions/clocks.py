@@ -36,6 +36,7 @@ def seconds_to_clock(col: Column | str) -> Column:
     gives ``00:01:00`` and -30 gives ``00:00:00``. NULL stays NULL.
     """
     c = F.col(col) if isinstance(col, str) else col
+    # greatest() skips NULLs, so the NULL test must be on the input itself.
     total = F.greatest(F.bround(c.cast("double"), 0), F.lit(0.0)).cast("long")
     clock = F.format_string("%02d:%02d:%02d", F.floor(total / 3600), F.floor(total / 60) % 60, total % 60)
-    return F.when(total.isNotNull(), clock)
+    return F.when(c.isNotNull(), clock)
