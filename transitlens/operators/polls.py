@@ -77,3 +77,33 @@ def poll_range(polls: DataFrame, positions: DataFrame, first: int, last: int,
         chosen = F.broadcast(chosen)
     return positions.select("id", "poll_id").join(chosen, "poll_id", "inner") \
         .select("id", "poll_id", "poll_number")
+
+
+# DuckDB statements over the stored tables (registered as views under their
+# own names) that state the same results; the tests compare the two.
+
+VALIDATE_POLLS_SQL = """
+SELECT id, header_timestamp, gtfs_realtime_version,
+       CASE incrementality WHEN 0 THEN 'FULL_DATASET' WHEN 1 THEN 'DIFFERENTIAL' END AS incrementality_name,
+       CASE WHEN header_timestamp IS NULL OR gtfs_realtime_version IS NULL OR incrementality IS NULL
+                 THEN 'missing_field'
+            WHEN gtfs_realtime_version <> '2.0' THEN 'bad_version'
+            WHEN incrementality <> 0 THEN 'not_full_dataset' END AS reject_reason
+FROM feed_polls
+"""
+
+QUARANTINED_POLLS_SQL = """
+WITH v AS (
+  SELECT id AS poll_id,
+         CASE WHEN header_timestamp IS NULL OR gtfs_realtime_version IS NULL OR incrementality IS NULL
+                   THEN 'missing_field'
+              WHEN gtfs_realtime_version <> '2.0' THEN 'bad_version'
+              WHEN incrementality <> 0 THEN 'not_full_dataset' END AS reason
+  FROM feed_polls)
+SELECT v.poll_id, v.reason, (SELECT count(*) FROM vehicle_positions p WHERE p.poll_id = v.poll_id) AS entities
+FROM v WHERE v.reason IS NOT NULL
+"""
+
+POLL_NUMBERS_SQL = """
+SELECT id, row_number() OVER (ORDER BY received_at, id) - 1 AS poll_number FROM feed_polls
+"""

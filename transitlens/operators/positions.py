@@ -195,3 +195,39 @@ __all__ = [
     "ingest_counts", "on_trip", "position_age", "storable_pings", "stored_positions",
     "within_grid_box", "within_latlon_box",
 ]
+
+
+# DuckDB statements over the stored tables (registered as views under their
+# own names) that state the same results; the tests compare the two.
+
+INCOMPLETE_PINGS_SQL = """
+SELECT id, CASE WHEN latitude IS NULL OR longitude IS NULL THEN 'no_position'
+                WHEN vehicle_id IS NULL THEN 'no_vehicle' END AS reject_reason
+FROM vehicle_positions
+"""
+
+POSITION_AGE_SQL = """
+SELECT p.id, CAST(epoch(f.header_timestamp) - epoch(p.timestamp) AS BIGINT) AS position_delay_seconds
+FROM vehicle_positions p LEFT JOIN feed_polls f ON f.id = p.poll_id
+"""
+
+ALERTED_ENTITIES_SQL = """
+SELECT DISTINCT poll_id, entity_id FROM (
+  SELECT poll_id, entity_id FROM vehicle_positions WHERE has_alert
+  UNION ALL
+  SELECT poll_id, entity_id FROM trip_updates WHERE has_alert)
+"""
+
+REPORT_GROUPS_SQL = """
+SELECT min(id) AS id, arg_min(poll_id, id) AS poll_id, count(*) - 1 AS repeats
+FROM vehicle_positions
+GROUP BY trip_id, route_id, direction_id, start_time, start_date, schedule_relationship, vehicle_id,
+         vehicle_label, vehicle_license_plate, vehicle_wheelchair_accessible, latitude, longitude, bearing,
+         odometer, speed, current_stop_sequence, stop_id, current_status, "timestamp", congestion_level,
+         occupancy_status, is_deleted
+"""
+
+LATLON_BOX_SQL = """
+SELECT id, latitude, longitude FROM vehicle_positions
+WHERE latitude BETWEEN 53.0 AND 54.0 AND longitude BETWEEN -2.0 AND -1.0
+"""

@@ -158,3 +158,21 @@ def typed_stop_times(stop_times: DataFrame) -> DataFrame:
     return stop_times.select(*[
         (F.col(name).cast(t) if name in stop_times.columns else F.lit(None).cast(t)).alias(name)
         for name, t in STOP_TIME_TYPES.items()])
+
+
+# DuckDB statements over the stored tables (registered as views under their
+# own names) that state the same results; the tests compare the two.
+
+TIMETABLE_KEY_CHECKS_SQL = """
+WITH st AS (SELECT count(*) AS n FROM (SELECT trip_id, stop_sequence FROM gtfs_stop_times
+                                       GROUP BY ALL HAVING count(*) > 1)),
+     sk AS (SELECT count(*) AS n FROM (SELECT stop_id FROM gtfs_stops GROUP BY ALL HAVING count(*) > 1)),
+     uk AS (SELECT count(*) AS n FROM gtfs_stop_times t WHERE NOT EXISTS
+              (SELECT 1 FROM gtfs_stops s WHERE s.stop_id = t.stop_id)),
+     un AS (SELECT count(*) AS n FROM gtfs_stops s WHERE NOT EXISTS
+              (SELECT 1 FROM gtfs_stop_times t WHERE s.stop_id = t.stop_id))
+SELECT 'stop_times_key' AS "check", n AS offending, n = 0 AS passed FROM st
+UNION ALL SELECT 'stops_key', n, n = 0 FROM sk
+UNION ALL SELECT 'unknown_stop', n, n = 0 FROM uk
+UNION ALL SELECT 'unused_stop', n, true FROM un
+"""

@@ -23,6 +23,8 @@ from transitlens.operators import positions as P
 from transitlens.operators import quality as Q
 from transitlens.operators import timetable as TT
 from transitlens.operators import trips as TR
+from transitlens.plans.observed import prepared as prepared_schedule
+from transitlens.plans.observed import stored as stored_pings
 from transitlens.session import run_dir
 from transitlens.sources import siri as S
 from transitlens.sources.logs import log_lines
@@ -70,7 +72,7 @@ def collect_positions(spark: SparkSession, folder: str, store_root: str | None =
 def estimate_speeds(spark: SparkSession, folder: str, store_root: str | None = None) -> DataFrame:
     """Compute the speeds table and replace the stored one."""
     store = _store(spark, "estimate_speeds", store_root)
-    speeds = TR.estimate_speeds(P.stored_positions(DataSet(spark, folder).positions, DataSet(spark, folder).polls))
+    speeds = TR.estimate_speeds(stored_pings(spark, folder))
     store.replace("speeds", speeds.withColumn("day", utc_day("timestamp")), partition_by=["day"])
     return store.read("speeds").select(*TR.SPEED_COLUMNS)
 
@@ -93,9 +95,9 @@ def run_delay_chain(ds: DataSet, store: Store, midnight: str = "reference", **li
     ``rejected_positions`` audit table, then deletes the flagged pings from
     ``positions``, and replaces ``speeds`` and ``stop_delays``.
     """
-    stored = P.stored_positions(ds.positions, ds.polls).withColumn("day", utc_day("timestamp"))
+    stored = stored_pings(ds.spark, ds.folder).withColumn("day", utc_day("timestamp"))
     store.replace("positions", stored, partition_by=["day"])
-    store.replace("prepared_stop_times", TT.prepare_timetable(ds.stop_times, ds.stops))
+    store.replace("prepared_stop_times", prepared_schedule(ds.spark, ds.folder))
     positions = store.read("positions")
     sched = store.read("prepared_stop_times")
 
@@ -228,7 +230,7 @@ def incremental_speeds(spark: SparkSession, folder: str, new_poll_ids: list[int]
         new = numbered.filter(F.col("__n") >= total // 2).select(F.col("id").alias("poll_id"))
     else:
         new = spark.createDataFrame([(int(i),) for i in new_poll_ids], "poll_id long")
-    stored = P.stored_positions(ds.positions, polls).withColumn("day", utc_day("timestamp"))
+    stored = stored_pings(spark, folder).withColumn("day", utc_day("timestamp"))
     old_pings = stored.join(new, "poll_id", "left_anti")
     new_pings = stored.join(new, "poll_id", "left_semi")
     store.append("positions", old_pings, partition_by=["day"])
@@ -335,7 +337,7 @@ def area_positions(spark: SparkSession, folder: str, store_root: str | None = No
     """Stored pings strictly inside a grid rectangle, exported as CSV."""
     ds = DataSet(spark, folder)
     store = _store(spark, "area_positions", store_root)
-    cut = P.within_grid_box(P.stored_positions(ds.positions, ds.polls).select("id", "easting", "northing"),
+    cut = P.within_grid_box(stored_pings(spark, folder).select("id", "easting", "northing"),
                             "easting", "northing", min_east, max_east, min_north, max_north)
     path = store.path("exports/area_positions")
     export_csv(cut, path)
@@ -346,7 +348,7 @@ def trip_traces(spark: SparkSession, folder: str, store_root: str | None = None)
     """On-trip pings written in trip, sequence and time order across files."""
     ds = DataSet(spark, folder)
     store = _store(spark, "trip_traces", store_root)
-    ordered = TR.trip_traces(P.stored_positions(ds.positions, ds.polls))
+    ordered = TR.trip_traces(stored_pings(spark, folder))
     ordered.write.mode("overwrite").parquet(store.path("exports/trip_traces"))
     return ordered
 
@@ -355,8 +357,7 @@ def feed_quality_report(spark: SparkSession, folder: str, store_root: str | None
     """Every table behind the feed-quality report, written to the store; returns rows per table."""
     ds = DataSet(spark, folder)
     store = _store(spark, "feed_quality_report", store_root)
-    store.replace("positions", P.stored_positions(ds.positions, ds.polls))
-    stored = store.read("positions")
+    stored = stored_pings(spark, folder)
     counts = Q.poll_age_counts(stored, ds.polls)
     store.replace("poll_age_counts", counts)
     counts = store.read("poll_age_counts")

@@ -15,26 +15,56 @@ from transitlens.operators import delays as D
 from transitlens.operators import positions as P
 from transitlens.operators import timetable as TT
 from transitlens.operators import trips as TR
+from transitlens.plans.derived import derived_table
 from transitlens.sources.tables import DataSet
 
 
 def stored(spark: SparkSession, folder: str) -> DataFrame:
-    """The stored-ping table derived from the raw snapshots of ``folder``."""
+    """The stored-ping table derived from the raw snapshots of ``folder`` (written once)."""
     ds = DataSet(spark, folder)
-    return P.stored_positions(ds.positions, ds.polls)
+    return derived_table(spark, folder, "positions", ("vehicle_positions", "feed_polls"),
+                         lambda: P.stored_positions(ds.positions, ds.polls))
 
 
 def prepared(spark: SparkSession, folder: str) -> DataFrame:
-    """The prepared schedule of ``folder``."""
+    """The prepared schedule of ``folder`` (written once; fails on a bad timetable)."""
     ds = DataSet(spark, folder)
-    return TT.prepare_timetable(ds.stop_times, ds.stops)
-
-
-def delay_tables(spark: SparkSession, folder: str, **options) -> dict[str, DataFrame]:
-    """All tables of the two-pass delay estimate for ``folder``."""
-    out = D.estimate_delays(stored(spark, folder), prepared(spark, folder), **options)
-    out["prepared"] = prepared(spark, folder)
-    return out
+    return derived_table(spark, folder, "prepared_stop_times", ("gtfs_stop_times", "gtfs_stops"),
+                         lambda: TT.prepare_timetable(ds.stop_times, ds.stops))
+
+
+REALTIME_AND_SCHEDULE = ("vehicle_positions", "feed_polls", "gtfs_stop_times", "gtfs_stops")
+
+
+def delay_tables(spark: SparkSession, folder: str, midnight: str = "reference", pick: str = "latest",
+                 **limits: float) -> dict[str, DataFrame]:
+    """All tables of the two-pass delay estimate for ``folder``.
+
+    The audit table of rejected pings, the recomputed speeds and the final
+    stop delays are written once per option set; the first pass and the
+    cleaned pings are lazy views over them.
+    """
+    pings, sched = stored(spark, folder), prepared(spark, folder)
+    options = (midnight, pick, tuple(sorted(limits.items())))
+
+    def chain():
+        return D.estimate_delays(pings, sched, midnight=midnight, pick=pick, **limits)
+
+    rejected = derived_table(spark, folder, "rejected_positions", REALTIME_AND_SCHEDULE,
+                             lambda: chain()["rejected"], options)
+    clean = pings.join(rejected.select(F.col("position_id").alias("id")), "id", "left_anti")
+    speeds = derived_table(spark, folder, "speeds", REALTIME_AND_SCHEDULE,
+                           lambda: TR.estimate_speeds(clean, pick), options)
+    second = D.use_stopped_time(D.wrap_midnight(D.match_schedule(speeds, sched)))
+    if midnight == "nearest":
+        second = D.fold_to_nearest_day(second)
+    stop_delays = derived_table(spark, folder, "stop_delays", REALTIME_AND_SCHEDULE,
+                                lambda: second.select(*D.STOP_DELAY_COLUMNS), options)
+    first = D.match_schedule(TR.estimate_speeds(pings, pick), sched)
+    if midnight == "nearest":
+        first = D.fold_to_nearest_day(first)
+    return {"first_pass": first, "rejected": rejected, "clean_positions": clean, "speeds": speeds,
+            "stop_delays": stop_delays, "prepared": sched}
 
 
 def match_schedule(spark: SparkSession, folder: str) -> DataFrame:
