@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from transitlens.functions.enums import enum_name
+from transitlens.operators.ordered import row_numbers
 
 SUPPORTED_VERSION = "2.0"
 
@@ -53,11 +54,11 @@ def quarantine_snapshots(polls: DataFrame, positions: DataFrame) -> DataFrame:
 def number_polls(polls: DataFrame) -> DataFrame:
     """Dense poll numbers from 0 in order of receipt (ties by id).
 
-    The poll table has one row per snapshot (about 10,000 a week per feed),
-    so a single ordered window over it is cheap.
+    Numbered with range-partitioned pieces and per-piece offsets rather than
+    one global window, so no task holds the whole poll table.
     """
-    w = Window.orderBy("received_at", "id")
-    return polls.select("id", (F.row_number().over(w) - 1).cast("long").alias("poll_number"))
+    return row_numbers(polls.select("id", "received_at"), [], ["received_at", "id"], "poll_number") \
+        .select("id", "poll_number")
 
 
 def poll_range(polls: DataFrame, positions: DataFrame, first: int, last: int,
