@@ -231,3 +231,101 @@ LATLON_BOX_SQL = """
 SELECT id, latitude, longitude FROM vehicle_positions
 WHERE latitude BETWEEN 53.0 AND 54.0 AND longitude BETWEEN -2.0 AND -1.0
 """
+
+_DECODED_PINGS = """
+decoded AS (
+  SELECT p.id, p.poll_id,
+         nullif(regexp_replace(p.trip_id, '^\\s+|\\s+$', '', 'g'), '') AS trip_id, p.route_id, p.direction_id,
+         p.start_time,
+         CASE WHEN regexp_matches(p.start_date, '^\\d{8}$') THEN CAST(try_strptime(p.start_date, '%Y%m%d') AS DATE)
+              WHEN regexp_matches(p.start_date, '^\\d{4}-\\d{2}-\\d{2}$')
+                   THEN CAST(try_strptime(p.start_date, '%Y-%m-%d') AS DATE) END AS start_date,
+         CASE p.schedule_relationship WHEN 0 THEN 'SCHEDULED' WHEN 1 THEN 'ADDED' WHEN 2 THEN 'UNSCHEDULED'
+              WHEN 3 THEN 'CANCELED' END AS schedule_relationship,
+         p.vehicle_id, p.vehicle_label, p.vehicle_license_plate,
+         CASE coalesce(p.vehicle_wheelchair_accessible, 0) WHEN 0 THEN 'NO_VALUE' WHEN 1 THEN 'UNKNOWN'
+              WHEN 2 THEN 'WHEELCHAIR_ACCESSIBLE' WHEN 3 THEN 'WHEELCHAIR_INACCESSIBLE'
+              END AS vehicle_wheelchair_accessible,
+         p.latitude, p.longitude, p.bearing, p.odometer, p.speed, p.current_stop_sequence, p.stop_id,
+         CASE coalesce(p.current_status, 2) WHEN 0 THEN 'INCOMING_AT' WHEN 1 THEN 'STOPPED_AT'
+              WHEN 2 THEN 'IN_TRANSIT_TO' END AS current_status,
+         p."timestamp",
+         CASE p.congestion_level WHEN 0 THEN 'UNKNOWN_CONGESTION_LEVEL' WHEN 1 THEN 'RUNNING_SMOOTHLY'
+              WHEN 2 THEN 'STOP_AND_GO' WHEN 3 THEN 'CONGESTION' WHEN 4 THEN 'SEVERE_CONGESTION'
+              END AS congestion_level,
+         CASE p.occupancy_status WHEN 0 THEN 'EMPTY' WHEN 1 THEN 'MANY_SEATS_AVAILABLE'
+              WHEN 2 THEN 'FEW_SEATS_AVAILABLE' WHEN 3 THEN 'STANDING_ROOM_ONLY'
+              WHEN 4 THEN 'CRUSHED_STANDING_ROOM_ONLY' WHEN 5 THEN 'FULL' WHEN 6 THEN 'NOT_ACCEPTING_PASSENGERS'
+              END AS occupancy_status,
+         p.is_deleted
+  FROM vehicle_positions p)"""
+
+_STORED_PINGS = """
+valid AS (
+  SELECT id, header_timestamp FROM feed_polls
+  WHERE header_timestamp IS NOT NULL AND gtfs_realtime_version IS NOT NULL AND incrementality IS NOT NULL
+    AND gtfs_realtime_version = '2.0' AND incrementality = 0),
+storable AS (
+  SELECT d.*, CAST(epoch(v.header_timestamp) - epoch(d."timestamp") AS BIGINT) AS position_delay_seconds
+  FROM decoded d JOIN valid v ON v.id = d.poll_id
+  WHERE d.latitude IS NOT NULL AND d.longitude IS NOT NULL AND d.vehicle_id IS NOT NULL),
+stored AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (
+      PARTITION BY trip_id, route_id, direction_id, start_time, start_date, schedule_relationship, vehicle_id,
+                   vehicle_label, vehicle_license_plate, vehicle_wheelchair_accessible, latitude, longitude,
+                   bearing, odometer, speed, current_stop_sequence, stop_id, current_status, "timestamp",
+                   congestion_level, occupancy_status, is_deleted
+      ORDER BY id) AS copy
+    FROM storable) WHERE copy = 1)"""
+
+STORED_PINGS_CTE = "WITH" + _DECODED_PINGS + "," + _STORED_PINGS + "\n"
+
+DECODED_PINGS_SQL = "WITH" + _DECODED_PINGS + """
+SELECT id, poll_id, trip_id, start_date, start_time, schedule_relationship, vehicle_wheelchair_accessible,
+       current_status, congestion_level, occupancy_status
+FROM decoded
+"""
+
+ON_TRIP_PINGS_SQL = STORED_PINGS_CTE + """
+SELECT id, trip_id FROM stored WHERE trip_id IS NOT NULL
+"""
+
+TIDY_PINGS_SQL = """
+WITH t AS (
+  SELECT id,
+         nullif(regexp_replace(trip_id, '^\\s+|\\s+$', '', 'g'), '') AS trip_id,
+         nullif(regexp_replace(route_id, '^\\s+|\\s+$', '', 'g'), '') AS route_id,
+         nullif(regexp_replace(vehicle_id, '^\\s+|\\s+$', '', 'g'), '') AS vehicle_id,
+         nullif(regexp_replace(vehicle_label, '^\\s+|\\s+$', '', 'g'), '') AS vehicle_label,
+         nullif(regexp_replace(vehicle_license_plate, '^\\s+|\\s+$', '', 'g'), '') AS vehicle_license_plate,
+         nullif(regexp_replace(stop_id, '^\\s+|\\s+$', '', 'g'), '') AS stop_id,
+         nullif(regexp_replace(start_date, '^\\s+|\\s+$', '', 'g'), '') AS d,
+         nullif(regexp_replace(start_time, '^\\s+|\\s+$', '', 'g'), '') AS s
+  FROM vehicle_positions)
+SELECT id, trip_id, route_id, vehicle_id, vehicle_label, vehicle_license_plate, stop_id,
+       CASE WHEN regexp_matches(d, '^\\d{8}$') THEN CAST(try_strptime(d, '%Y%m%d') AS DATE)
+            WHEN regexp_matches(d, '^\\d{4}-\\d{2}-\\d{2}$') THEN CAST(try_strptime(d, '%Y-%m-%d') AS DATE)
+            END AS start_date,
+       CASE WHEN regexp_matches(s, '^\\d{1,2}:\\d{2}:\\d{2}$') THEN s END AS start_time
+FROM t
+"""
+
+POLL_INGEST_COUNTS_SQL = STORED_PINGS_CTE + """,
+received AS (
+  SELECT p.poll_id, count(*) AS pings,
+         count(*) FILTER (WHERE v.id IS NULL OR p.latitude IS NULL OR p.longitude IS NULL
+                                OR p.vehicle_id IS NULL) AS rejected
+  FROM vehicle_positions p LEFT JOIN valid v ON v.id = p.poll_id GROUP BY p.poll_id),
+kept AS (SELECT poll_id, count(*) AS stored FROM stored GROUP BY poll_id),
+upd AS (SELECT poll_id, count(*) AS updates FROM trip_updates GROUP BY poll_id),
+al AS (SELECT poll_id, count(*) AS alerts FROM (
+         SELECT poll_id, entity_id FROM vehicle_positions WHERE has_alert
+         UNION SELECT poll_id, entity_id FROM trip_updates WHERE has_alert) GROUP BY poll_id)
+SELECT f.id AS poll_id, coalesce(u.updates, 0) AS updates, coalesce(r.pings, 0) AS pings,
+       coalesce(a.alerts, 0) AS alerts, coalesce(k.stored, 0) AS stored,
+       coalesce(r.pings, 0) - coalesce(r.rejected, 0) - coalesce(k.stored, 0) AS repeated,
+       coalesce(r.rejected, 0) AS rejected
+FROM feed_polls f LEFT JOIN upd u ON u.poll_id = f.id LEFT JOIN received r ON r.poll_id = f.id
+     LEFT JOIN al a ON a.poll_id = f.id LEFT JOIN kept k ON k.poll_id = f.id
+"""
