@@ -17,6 +17,22 @@ CONTENT_FIELDS = (
 )
 
 
+def content_key(df: DataFrame, fields: tuple[str, ...] = CONTENT_FIELDS) -> list[Column]:
+    """The content fields as grouping keys, with -0.0 normalised to 0.0.
+
+    Grouping on these puts two rows together exactly when their digests are
+    equal, without computing a digest before the shuffle.
+    """
+    types = {f.name: f.dataType for f in df.schema.fields}
+    out = []
+    for name in fields:
+        c = F.col(name)
+        if isinstance(types[name], (DoubleType, FloatType)):
+            c = F.when(c == 0, F.lit(0.0)).otherwise(c)
+        out.append(c)
+    return out
+
+
 def fingerprint(df: DataFrame, fields: tuple[str, ...] = CONTENT_FIELDS) -> Column:
     """Lower-case hex SHA-256 over the named fields.
 

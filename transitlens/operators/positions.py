@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from transitlens.functions.enums import enum_name
 from transitlens.functions.geo import project_to_grid
-from transitlens.functions.hashing import CONTENT_FIELDS, fingerprint
+from transitlens.functions.hashing import CONTENT_FIELDS, content_key, fingerprint
 from transitlens.functions.text import blank_to_null, trim_space
 from transitlens.functions.timecols import seconds_between
 from transitlens.operators.polls import valid_polls
@@ -106,6 +106,13 @@ def first_of_each_report(df: DataFrame, key: str = "identifier_hash") -> DataFra
     return df.withColumn("__rank", F.row_number().over(w)).filter("__rank = 1").drop("__rank")
 
 
+def _valid_complete(positions: DataFrame, polls: DataFrame, poll_columns: tuple[str, ...] = ()) -> DataFrame:
+    """Decoded, complete and aged pings of valid polls (no projection, no digest)."""
+    heads = valid_polls(polls).select(F.col("id").alias("poll_id"), "header_timestamp", *poll_columns)
+    pings = decode_positions(positions).join(heads, "poll_id", "inner").filter(incomplete_reason().isNull())
+    return pings.withColumn("position_delay_seconds", seconds_between("header_timestamp", "timestamp"))
+
+
 def storable_pings(positions: DataFrame, polls: DataFrame, poll_columns: tuple[str, ...] = ()) -> DataFrame:
     """Decoded, complete, projected and aged pings of valid polls, before dedupe.
 
@@ -113,16 +120,24 @@ def storable_pings(positions: DataFrame, polls: DataFrame, poll_columns: tuple[s
     a static table each micro-batch); ``poll_columns`` carries extra poll
     fields such as ``received_at`` along.
     """
-    heads = valid_polls(polls).select(F.col("id").alias("poll_id"), "header_timestamp", *poll_columns)
-    pings = decode_positions(positions).join(heads, "poll_id", "inner").filter(incomplete_reason().isNull())
-    pings = project_to_grid(pings, "latitude", "longitude")
-    pings = pings.withColumn("position_delay_seconds", seconds_between("header_timestamp", "timestamp"))
+    pings = project_to_grid(_valid_complete(positions, polls, poll_columns), "latitude", "longitude")
     return pings.withColumn("identifier_hash", fingerprint(pings))
 
 
 def stored_positions(positions: DataFrame, polls: DataFrame) -> DataFrame:
-    """The stored-ping table: valid polls, complete pings, one row per report."""
-    return first_of_each_report(storable_pings(positions, polls)).select(*STORED_COLUMNS)
+    """The stored-ping table: valid polls, complete pings, one row per report.
+
+    Repeats are grouped on the content fields themselves (NULL equal to
+    NULL, -0.0 equal to 0.0), with a ranked window whose partial group limit
+    runs before the shuffle. The projection and the digest are computed
+    after it, on the kept rows only, where the work is spread over all
+    shuffle partitions.
+    """
+    pings = _valid_complete(positions, polls)
+    w = Window.partitionBy(*content_key(pings)).orderBy("id")
+    kept = pings.withColumn("__rank", F.row_number().over(w)).filter("__rank = 1").drop("__rank")
+    kept = project_to_grid(kept, "latitude", "longitude")
+    return kept.withColumn("identifier_hash", fingerprint(kept)).select(*STORED_COLUMNS)
 
 
 def on_trip(df: DataFrame) -> DataFrame:

@@ -25,9 +25,29 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+# Tables with per-row work heavy enough to spread before it starts.
+WIDE_WORK = ("vehicle_positions", "trip_updates", "gtfs_stop_times", "siri_documents")
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that arrives in fewer splits than the cluster has cores.
+
+    A large table stored as one unsplittable file (a single row group) is
+    read by one task, and every per-row step before the first shuffle would
+    run there. Such a scan is redistributed round-robin; a scan with enough
+    splits, as on a cluster reading many files, is left alone and costs no
+    extra shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One stored table of the data set in ``folder``."""
-    return spark.read.parquet(table_path(folder, name))
+    df = spark.read.parquet(table_path(folder, name))
+    return spread(df) if name in WIDE_WORK else df
 
 
 class DataSet:
