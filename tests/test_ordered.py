@@ -7,7 +7,7 @@ import random
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from transitlens.operators.ordered import previous_values, row_numbers, running_sum
+from transitlens.operators.ordered import lag_by_key, previous_values, row_numbers, running_sum
 
 
 def _data(spark):
@@ -44,3 +44,12 @@ def test_previous_values_match_lag(spark):
     assert out.columns == ["k", "t", "v", "pv", "pt"]
     got = {(r.k, r.t): (r.pv, r.pt) for r in out.collect()}
     assert got == want
+
+
+def test_lag_by_key_same_rows_on_both_plans(spark):
+    df = _data(spark)
+    order = [F.col("t").asc_nulls_first()]
+    plain = lag_by_key(df, ["k"], order, {"pv": "v"})
+    split = lag_by_key(df, ["k"], order, {"pv": "v"}, hot_rows=0)
+    assert sorted(map(tuple, plain.select("k", "t", "pv").collect())) == \
+        sorted(map(tuple, split.select("k", "t", "pv").collect()))

@@ -248,6 +248,20 @@ def log_coverage(prepared: DataFrame, stats: DataFrame) -> dict[str, int]:
     return counts
 
 
+def log_dataset_coverage(attached: DataFrame) -> dict[str, int]:
+    """Log how many rows of a labelled schedule join came from each side; warn on mismatches.
+
+    Reads the ``dataset`` label of an already joined (and usually stored)
+    table, so it costs one small aggregate instead of a second join.
+    """
+    counts = {r["dataset"]: int(r["count"]) for r in attached.groupBy("dataset").count().collect()}
+    log.info("schedule join coverage: %s", counts)
+    if counts.get("stop_times_only") or counts.get("avl_delays_only"):
+        log.warning("%d stop times have no delay statistics and %d statistics have no stop time",
+                    counts.get("stop_times_only", 0), counts.get("avl_delays_only", 0))
+    return counts
+
+
 def attach_delays(prepared: DataFrame, stats: DataFrame) -> DataFrame:
     """Schedule and statistics side by side, labelled by the side each row came from."""
     return attach_delays_full(prepared, stats).select(*ATTACH_COLUMNS)

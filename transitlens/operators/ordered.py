@@ -89,3 +89,23 @@ def previous_values(df: DataFrame, keys: list[str], order: list, columns: dict[s
     return (joined.withColumns({name: F.when(F.col("__first"), F.col(f"__carry.{name}")).otherwise(F.col(name))
                                 for name in columns})
             .drop("__carry", "__first", "__piece", "__seq"))
+
+
+# Above this many rows in one key, ordered work switches to range-partitioned pieces.
+HOT_KEY_ROWS = 2_000_000
+
+
+def lag_by_key(df: DataFrame, keys: list[str], order: list, columns: dict[str, str],
+               hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
+    """Previous-row values per key, choosing the plan by the size of the largest key.
+
+    One partially aggregated count per key finds the largest group. When
+    every key fits comfortably in one task, a plain window (one shuffle)
+    is used; when a key is hot, ``previous_values`` splits it into
+    range-partitioned pieces. Both give the same rows.
+    """
+    largest = df.groupBy(*keys).count().agg(F.max("count").alias("n")).first()["n"] or 0
+    if largest > hot_rows:
+        return previous_values(df, keys, order, columns)
+    w = Window.partitionBy(*keys).orderBy(*_cols(order))
+    return df.withColumns({name: F.lag(src).over(w) for name, src in columns.items()})

@@ -1,9 +1,11 @@
 """Trip trajectories: previous ping, segment speeds and one ping per stop.
 
-A trajectory is one trip's pings on one UTC day in time order. Every window
-here is partitioned by trip (and day), so the work spreads over all trips and
-no partition holds more than one trip-day; pings without a trip are removed
-before the shuffle.
+A trajectory is one trip's pings on one UTC day in time order. Previous-ping
+lookups are keyed by trip (and day), so the work spreads over all trips;
+pings without a trip are removed before the shuffle. If one trip key holds a
+very large share of the pings (a feed that puts one trip id on everything),
+``ordered.lag_by_key`` splits it into range-partitioned pieces instead of
+sending it to one task.
 """
 
 from __future__ import annotations
@@ -13,10 +15,12 @@ from pyspark.sql import functions as F
 
 from transitlens.functions.geo import planar_distance
 from transitlens.functions.timecols import utc_day
+from transitlens.operators.ordered import lag_by_key
 from transitlens.operators.positions import on_trip
 
 PREVIOUS_COLUMNS = ("prev_easting", "prev_northing", "prev_time", "distance_metres",
                     "delta_time_seconds", "speed_ms")
+PREVIOUS_SOURCES = {"prev_easting": "easting", "prev_northing": "northing", "prev_time": "timestamp"}
 
 
 def segment_columns(df: DataFrame) -> DataFrame:
@@ -35,12 +39,7 @@ def segment_columns(df: DataFrame) -> DataFrame:
 def with_previous_ping(stored: DataFrame) -> DataFrame:
     """On-trip pings with a time, each with its predecessor on the same trip and UTC day."""
     pings = on_trip(stored).filter(F.col("timestamp").isNotNull()).withColumn("day", utc_day("timestamp"))
-    w = Window.partitionBy("trip_id", "day").orderBy("timestamp", "id")
-    pings = pings.withColumns({
-        "prev_easting": F.lag("easting").over(w),
-        "prev_northing": F.lag("northing").over(w),
-        "prev_time": F.lag("timestamp").over(w),
-    })
+    pings = lag_by_key(pings, ["trip_id", "day"], ["timestamp", "id"], PREVIOUS_SOURCES)
     return segment_columns(pings)
 
 
@@ -83,13 +82,8 @@ def previous_ping_by_stop(stored: DataFrame) -> DataFrame:
 
     Gaps can be negative or NULL; speed is NULL when the gap is 0 or NULL.
     """
-    w = Window.partitionBy("trip_id").orderBy(F.col("current_stop_sequence").asc_nulls_first(),
-                                              F.col("timestamp").asc_nulls_first(), "id")
-    pings = on_trip(stored).withColumns({
-        "prev_easting": F.lag("easting").over(w),
-        "prev_northing": F.lag("northing").over(w),
-        "prev_time": F.lag("timestamp").over(w),
-    })
+    order = [F.col("current_stop_sequence").asc_nulls_first(), F.col("timestamp").asc_nulls_first(), F.col("id")]
+    pings = lag_by_key(on_trip(stored), ["trip_id"], order, PREVIOUS_SOURCES)
     return segment_columns(pings).select("id", "trip_id", *PREVIOUS_COLUMNS)
 
 

@@ -23,6 +23,7 @@ from transitlens.operators import positions as P
 from transitlens.operators import quality as Q
 from transitlens.operators import timetable as TT
 from transitlens.operators import trips as TR
+from transitlens.plans.observed import delay_tables
 from transitlens.plans.observed import prepared as prepared_schedule
 from transitlens.plans.observed import stored as stored_pings
 from transitlens.session import run_dir
@@ -89,36 +90,22 @@ def prepare_timetable(spark: SparkSession, folder: str, store_root: str | None =
 
 
 def run_delay_chain(ds: DataSet, store: Store, midnight: str = "reference", **limits: float) -> dict[str, DataFrame]:
-    """The two-pass delay estimate with its tables materialised in ``store``.
+    """The two-pass delay estimate with its tables stored in ``store``.
 
-    Writes ``positions`` (by day), ``prepared_stop_times``, the
-    ``rejected_positions`` audit table, then deletes the flagged pings from
-    ``positions``, and replaces ``speeds`` and ``stop_delays``.
+    Stores ``prepared_stop_times``, the ``rejected_positions`` audit table,
+    ``positions`` (by UTC day) with the flagged pings deleted, and replaces
+    ``speeds`` (by day) and ``stop_delays``. The estimate itself comes from
+    the session's shared delay tables, so jobs that need the same chain in
+    one session compute it once.
     """
-    stored = stored_pings(ds.spark, ds.folder).withColumn("day", utc_day("timestamp"))
-    store.replace("positions", stored, partition_by=["day"])
-    store.replace("prepared_stop_times", prepared_schedule(ds.spark, ds.folder))
-    positions = store.read("positions")
-    sched = store.read("prepared_stop_times")
-
-    first = D.match_schedule(TR.estimate_speeds(positions), sched)
-    if midnight == "nearest":
-        first = D.fold_to_nearest_day(first)
-    store.replace("rejected_positions", D.flag_bad_gps(first, **limits))
-    rejected = store.read("rejected_positions")
-
-    clean = positions.join(rejected.select(F.col("position_id").alias("id")), "id", "left_anti")
-    store.replace_from_self("positions", clean, partition_by=["day"])
-    positions = store.read("positions")
-
-    speeds = TR.estimate_speeds(positions)
-    store.replace("speeds", speeds.withColumn("day", utc_day("timestamp")), partition_by=["day"])
-    speeds = store.read("speeds").select(*TR.SPEED_COLUMNS)
-    second = D.use_stopped_time(D.wrap_midnight(D.match_schedule(speeds, sched)))
-    if midnight == "nearest":
-        second = D.fold_to_nearest_day(second)
-    store.replace("stop_delays", second.select(*D.STOP_DELAY_COLUMNS))
-    return {"positions": positions, "prepared": sched, "rejected": rejected, "speeds": speeds,
+    t = delay_tables(ds.spark, ds.folder, midnight=midnight, **limits)
+    store.replace("prepared_stop_times", t["prepared"])
+    store.replace("rejected_positions", t["rejected"])
+    store.replace("positions", t["clean_positions"].withColumn("day", utc_day("timestamp")), partition_by=["day"])
+    store.replace("speeds", t["speeds"].withColumn("day", utc_day("timestamp")), partition_by=["day"])
+    store.replace("stop_delays", t["stop_delays"])
+    return {"positions": store.read("positions"), "prepared": store.read("prepared_stop_times"),
+            "rejected": store.read("rejected_positions"), "speeds": store.read("speeds").select(*TR.SPEED_COLUMNS),
             "stop_delays": store.read("stop_delays")}
 
 
@@ -136,11 +123,11 @@ def run_observed_timetable(ds: DataSet, store: Store, base_feed: dict[str, DataF
     store.replace("delay_stats", stats)
     stats = store.read("delay_stats")
     export_csv(stats, store.path("exports/delay_stats"))
-    D.log_coverage(t["prepared"], stats)
     filled = D.interpolate_full(D.attach_delays_full(t["prepared"], stats))
     adjusted = D.adjust_timetable(filled)
     store.replace("adjusted_stop_times", adjusted)
     adjusted = store.read("adjusted_stop_times")
+    D.log_dataset_coverage(adjusted)
     export_csv(adjusted, store.path("exports/adjusted_stop_times"), compression="bzip2")
     published = D.publish_variants(adjusted)
     others = base_feed if base_feed is not None else {"stops": ds.stops}
@@ -224,10 +211,9 @@ def incremental_speeds(spark: SparkSession, folder: str, new_poll_ids: list[int]
     store = _store(spark, "incremental_speeds", store_root)
     polls = ds.polls
     if new_poll_ids is None:
-        numbered = polls.select("id", "received_at").withColumn(
-            "__n", F.row_number().over(_by_receipt()) - 1)
         total = polls.count()
-        new = numbered.filter(F.col("__n") >= total // 2).select(F.col("id").alias("poll_id"))
+        new = (PL.number_polls(polls).filter(F.col("poll_number") >= total // 2)
+               .select(F.col("id").alias("poll_id")))
     else:
         new = spark.createDataFrame([(int(i),) for i in new_poll_ids], "poll_id long")
     stored = stored_pings(spark, folder).withColumn("day", utc_day("timestamp"))
@@ -238,17 +224,14 @@ def incremental_speeds(spark: SparkSession, folder: str, new_poll_ids: list[int]
     store.replace("speeds", TR.estimate_speeds(store.read("positions")).withColumn("day", utc_day("timestamp"))
                   .select(*speed_cols), partition_by=["day"])
     store.append("positions", new_pings, partition_by=["day"])
-    touched = new_pings.select("day").distinct()
-    touched_pings = store.read("positions").join(F.broadcast(touched), "day", "left_semi")
+    # One row per UTC day; reading the list lets the scan below prune to the touched day partitions.
+    touched = [r["day"] for r in new_pings.select("day").distinct().collect()]
+    touched_pings = store.read("positions").filter(F.col("day").isin(touched))
     refreshed = TR.estimate_speeds(touched_pings).withColumn("day", utc_day("timestamp")).select(*speed_cols)
     store.replace("speeds", refreshed, partition_by=["day"], only_given_partitions=True)
     return store.read("speeds").select("position_id", "trip_id", "current_stop_sequence", "timestamp", "speed_ms")
 
 
-def _by_receipt():
-    from pyspark.sql import Window
-    return Window.orderBy("received_at", "id")
-
 
 # --- history, extracts and reports ------------------------------------------------------------
 
