@@ -206,6 +206,26 @@ def union_summaries(stop_delays: DataFrame) -> DataFrame:
     return out
 
 
+CONTEXT_COLUMNS = ("position_id", "trip_id", "current_stop_sequence", "timestamp", "current_status",
+                   "estimated_delay_secs", "prev_time", "delta_time_seconds", "distance_metres", "speed_ms",
+                   "stop_dist_metres", "stop_distance_metres")
+
+
+def delay_context(stop_delays: DataFrame, speeds: DataFrame, prepared: DataFrame) -> DataFrame:
+    """Each stop delay with the previous ping's time, gap and distance, and the stop spacing.
+
+    A diagnostic for judging a delay: a long gap or a jump since the previous
+    ping explains an odd estimate. One row per stop delay; both joins are on
+    unique keys (ping id; trip and stop sequence).
+    """
+    ctx = speeds.select("position_id", "prev_time", "delta_time_seconds", "distance_metres")
+    spacing = prepared.select("trip_id", F.col("stop_sequence").alias("current_stop_sequence"),
+                              "stop_distance_metres")
+    return (stop_delays.join(ctx, "position_id", "inner")
+            .join(spacing, ["trip_id", "current_stop_sequence"], "left")
+            .select(*CONTEXT_COLUMNS))
+
+
 def largest_delays(stop_delays: DataFrame, speeds: DataFrame, k: int = 1000) -> DataFrame:
     """The ``k`` largest absolute delays with their previous-ping context.
 

@@ -237,3 +237,9 @@ def project_to_grid(spark: SparkSession, folder: str) -> DataFrame:
                                     F.col("stop_lat").alias("latitude"), F.col("stop_lon").alias("longitude")),
                     "latitude", "longitude")
     return pings.unionByName(stops).select("kind", "ref", "easting", "northing")
+
+
+def delay_context(spark: SparkSession, folder: str) -> DataFrame:
+    """Every final stop delay with its previous-ping context and the stop spacing."""
+    t = delay_tables(spark, folder)
+    return D.delay_context(t["stop_delays"], t["speeds"], t["prepared"])
