@@ -119,14 +119,18 @@ def fold_to_nearest_day(matched: DataFrame) -> DataFrame:
                               F.pmod(F.col("estimated_delay_secs") + half, F.lit(float(DAY_SECONDS))) - half)
 
 
-def estimate_delays(stored: DataFrame, prepared: DataFrame, midnight: str = "reference",
+def estimate_delays(stored: DataFrame, prepared: DataFrame, midnight: str = "stopped_overrides",
                     pick: str = "latest", **limits: float) -> dict[str, DataFrame]:
     """The two-pass delay estimate; returns every intermediate table by name.
 
     ``rejected`` is the first pass's audit table, ``clean_positions`` the
     stored pings without it, ``speeds`` the recomputed speeds and
     ``stop_delays`` the final per-ping estimates. Replacement pings are not
-    retested. ``midnight="nearest"`` also folds delays to the nearest day.
+    retested. With the default ``midnight="stopped_overrides"`` the
+    stopped-at rule is applied after the midnight correction and wins, so a
+    bus stopped just after midnight at a stop scheduled past 24:00 keeps a
+    delay near -86400 s; ``midnight="nearest"`` also folds every delay to
+    the nearest day as the last step.
     """
     first = match_schedule(estimate_speeds(stored, pick), prepared)
     if midnight == "nearest":
@@ -137,8 +141,8 @@ def estimate_delays(stored: DataFrame, prepared: DataFrame, midnight: str = "ref
     second = use_stopped_time(wrap_midnight(match_schedule(speeds, prepared)))
     if midnight == "nearest":
         second = fold_to_nearest_day(second)
-    elif midnight != "reference":
-        raise ValueError(f"midnight must be 'reference' or 'nearest', not {midnight!r}")
+    elif midnight != "stopped_overrides":
+        raise ValueError(f"midnight must be 'stopped_overrides' or 'nearest', not {midnight!r}")
     return {"first_pass": first, "rejected": rejected, "clean_positions": clean, "speeds": speeds,
             "stop_delays": second.select(*STOP_DELAY_COLUMNS)}
 

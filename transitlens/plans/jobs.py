@@ -89,7 +89,8 @@ def prepare_timetable(spark: SparkSession, folder: str, store_root: str | None =
 # --- the observed timetable -------------------------------------------------------------------
 
 
-def run_delay_chain(ds: DataSet, store: Store, midnight: str = "reference", **limits: float) -> dict[str, DataFrame]:
+def run_delay_chain(ds: DataSet, store: Store, midnight: str = "stopped_overrides",
+                    **limits: float) -> dict[str, DataFrame]:
     """The two-pass delay estimate with its tables stored in ``store``.
 
     Stores ``prepared_stop_times``, the ``rejected_positions`` audit table,

@@ -36,7 +36,7 @@ def prepared(spark: SparkSession, folder: str) -> DataFrame:
 REALTIME_AND_SCHEDULE = ("vehicle_positions", "feed_polls", "gtfs_stop_times", "gtfs_stops")
 
 
-def delay_tables(spark: SparkSession, folder: str, midnight: str = "reference", pick: str = "latest",
+def delay_tables(spark: SparkSession, folder: str, midnight: str = "stopped_overrides", pick: str = "latest",
                  **limits: float) -> dict[str, DataFrame]:
     """All tables of the two-pass delay estimate for ``folder``.
 
