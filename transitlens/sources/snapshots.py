@@ -15,12 +15,18 @@ so one corrupt download is quarantined instead of failing the job.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# Executors run this module's decoding functions; sending them by value means an executor needs only
+# pyspark, pyarrow and protobuf installed, not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 _OPT, _REP = 1, 3  # protobuf field labels: optional, repeated
 _T = {"double": 1, "float": 2, "int64": 3, "uint64": 4, "int32": 5, "bool": 8, "string": 9, "message": 11,
       "uint32": 13, "enum": 14}
