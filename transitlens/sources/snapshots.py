@@ -178,6 +178,9 @@ def read_snapshot_files(spark: SparkSession, path: str) -> DataFrame:
     return decode_snapshot_files(spark.read.format("binaryFile").load(path))
 
 
+# Columns of Spark's binaryFile source, stated for streams, which need their schema up front.
+BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
+
 POSITION_ID_BITS = 20  # entity positions per snapshot are below 2**20
 
 
@@ -199,11 +202,12 @@ def snapshot_polls(snapshots: DataFrame, feed_name: str = "feed") -> DataFrame:
         F.timestamp_millis("received_ms").alias("received_at"))
 
 
-def snapshot_positions(snapshots: DataFrame) -> DataFrame:
+def snapshot_positions(snapshots: DataFrame, extra: list | None = None) -> DataFrame:
     """One row per vehicle entity, in the layout of the stored vehicle-position table.
 
     The ping id is the poll id times 2**20 plus the entity's position in its
-    snapshot, so it is stable when the files are decoded again.
+    snapshot, so it is stable when the files are decoded again. ``extra``
+    adds columns computed from the exploded entity ``e``.
     """
     ents = snapshots.filter(F.col("error").isNull()).select(_poll_id().alias("poll_id"),
                                                              F.explode("entities").alias("e"))
@@ -220,7 +224,25 @@ def snapshot_positions(snapshots: DataFrame) -> DataFrame:
                                   "stop_id", "current_status")],
         F.timestamp_seconds(v["timestamp"]).alias("timestamp"),
         v["congestion_level"].alias("congestion_level"), v["occupancy_status"].alias("occupancy_status"),
-        F.col("e.is_deleted").alias("is_deleted"), F.col("e.has_alert").alias("has_alert"))
+        F.col("e.is_deleted").alias("is_deleted"), F.col("e.has_alert").alias("has_alert"), *(extra or []))
+
+
+def snapshot_positions_with_header(snapshots: DataFrame) -> DataFrame:
+    """``snapshot_positions`` with each ping's poll header alongside, for streams.
+
+    A streamed file carries its own header, so validation needs no join with
+    a poll table.
+    """
+    heads = snapshots.select("*", F.timestamp_seconds("header.timestamp").alias("__header_timestamp"),
+                             F.col("header.gtfs_realtime_version").alias("__version"),
+                             F.col("header.incrementality").alias("__incrementality"),
+                             F.timestamp_millis("received_ms").alias("__received_at"))
+    pings = snapshot_positions(heads.withColumn("entities", F.transform(
+        "entities", lambda e: e.withField("__h", F.struct(
+            F.col("__header_timestamp").alias("header_timestamp"), F.col("__version").alias("gtfs_realtime_version"),
+            F.col("__incrementality").alias("incrementality"), F.col("__received_at").alias("received_at"))))),
+        extra=[F.col("e.__h").alias("__h")])
+    return pings.select("*", "__h.*").drop("__h")
 
 
 def snapshot_trip_updates(snapshots: DataFrame) -> DataFrame:
