@@ -19,6 +19,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from transitlens.session import ensure_checkpoint_dir
+
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in its low 33 bits
 
 
@@ -33,6 +35,7 @@ def ranged_pieces(df: DataFrame, keys: list[str], order: list, partitions: int |
     column) for results to be deterministic.
     """
     spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     sort_cols = [*_cols(keys), *_cols(order)]
     tagged = (df.repartitionByRange(n, *sort_cols).sortWithinPartitions(*sort_cols)

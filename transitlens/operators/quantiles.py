@@ -29,6 +29,8 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from transitlens.session import ensure_checkpoint_dir
+
 
 def exact_quantiles(values: DataFrame, group: str, value: str, probs: list[float], bins: int = 1024,
                     final_limit: int = 50_000, max_rounds: int = 12) -> DataFrame:
@@ -39,6 +41,7 @@ def exact_quantiles(values: DataFrame, group: str, value: str, probs: list[float
     so ranks far apart (the minimum and the maximum) narrow independently.
     """
     spark = values.sparkSession
+    ensure_checkpoint_dir(spark)
     counts = (values.select(F.col(group).cast("string").alias("g"), F.col(value).cast("double").alias("x"))
               .filter(F.col("x").isNotNull() & ~F.isnan("x"))
               .groupBy("g", "x").agg(F.count(F.lit(1)).alias("freq"))).cache()

@@ -13,6 +13,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from transitlens.session import ensure_checkpoint_dir
+
 
 def _jvm_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -99,6 +101,7 @@ class Store:
         new rows are first written as a reliable checkpoint in the shared
         checkpoint folder, which also cuts the lineage.
         """
+        ensure_checkpoint_dir(self.spark)
         self.replace(name, df.checkpoint(eager=True), partition_by, only_given_partitions)
 
     def staging(self, name: str) -> str:
