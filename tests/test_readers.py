@@ -42,3 +42,27 @@ def test_missing_members_are_all_named(spark):
     empty = tempfile.mkdtemp(prefix="feed-")
     with pytest.raises(FileNotFoundError, match="stop_times, stops"):
         read_timetable(spark, empty)
+
+
+def test_zipped_timetable_reads_back(spark, small):
+    import zipfile
+
+    from transitlens.sources.gtfs import read_timetable_archives
+
+    stops = spark.read.parquet(f"{small}/gtfs_stops.parquet")
+    stop_times = spark.read.parquet(f"{small}/gtfs_stop_times.parquet")
+    folder = tempfile.mkdtemp(prefix="archives-")
+    with zipfile.ZipFile(os.path.join(folder, "timetable.zip"), "w", zipfile.ZIP_DEFLATED) as zf:
+        zf.writestr("stops.txt", stops.toPandas().convert_dtypes().to_csv(index=False))
+        zf.writestr("stop_times.txt", stop_times.toPandas().convert_dtypes().to_csv(index=False))
+    feed = read_timetable_archives(spark, folder)
+    got_stops = feed["stops"].drop("archive")
+    assert got_stops.exceptAll(stops.select(*got_stops.columns)).count() == 0
+    assert got_stops.count() == stops.count()
+    got_times = feed["stop_times"].drop("archive")
+    want_times = stop_times.select(*got_times.columns)
+    assert got_times.exceptAll(want_times).count() == 0 and want_times.exceptAll(got_times).count() == 0
+    with zipfile.ZipFile(os.path.join(folder, "partial.zip"), "w") as zf:
+        zf.writestr("stops.txt", "stop_id,stop_name\n1,A\n")
+    with pytest.raises(FileNotFoundError, match="stop_times"):
+        read_timetable_archives(spark, folder)

@@ -1,18 +1,32 @@
-"""Reading the CSV members of a GTFS timetable stored as a folder.
+"""Reading the CSV members of a GTFS timetable, stored as a folder or as zip archives.
 
-A member is ``<name>.txt`` (a file, or a folder of part files as Spark
-writes it) or a folder ``<name>``. Columns are matched by header name and
-cast to their types, so column order in the file does not matter and absent
-optional columns come back as NULL. Text is read as written, spaces kept.
+In a folder a member is ``<name>.txt`` (a file, or a folder of part files as
+Spark writes it) or a folder ``<name>``. In a zip archive, which cannot be
+split, one task per archive streams each wanted member's lines out in Arrow
+batches; Spark then parses the lines in parallel against the member's header.
+Columns are matched by header name and cast to their types, so column order
+does not matter and absent optional columns come back as NULL. Text is read
+as written, spaces kept.
 """
 
 from __future__ import annotations
 
+import sys
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from transitlens.operators.timetable import typed_stop_times, typed_stops
+from transitlens.session import ensure_checkpoint_dir
 from transitlens.sources.sinks import path_exists
 
+# Executors unpack archives with this module's functions; sending them by value means an executor
+# needs only pyspark and pyarrow installed, not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 READERS = {"stops": typed_stops, "stop_times": typed_stop_times}
 
 CSV_READ_OPTIONS = {"header": "true", "inferSchema": "false", "ignoreLeadingWhiteSpace": "false",
@@ -43,3 +57,88 @@ def read_timetable(spark: SparkSession, folder: str, members: tuple[str, ...] =
         raw = spark.read.options(**CSV_READ_OPTIONS).csv(p)
         out[name] = READERS[name](raw) if name in READERS else raw
     return out
+
+
+ARCHIVE_LINES_SCHEMA = "archive string, member string, line_number long, line string"
+LINES_PER_BATCH = 50_000
+
+
+def archive_lines(archives: DataFrame, members: tuple[str, ...]) -> DataFrame:
+    """(archive, member, line_number, line) for every line of the wanted members of each zip.
+
+    ``archives`` has Spark's ``binaryFile`` columns ``path`` and ``content``.
+    Lines are emitted in batches, so a large member is never held whole as
+    rows; the archive bytes themselves stay in the one task that reads them.
+    """
+    from pyspark.sql.types import _parse_datatype_string
+
+    wanted = {f"{m}.txt" for m in members}
+    schema = _parse_datatype_string(ARCHIVE_LINES_SCHEMA)
+
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        import io
+        import zipfile
+
+        for batch in batches:
+            cols = batch.to_pydict()
+            for path, content in zip(cols["path"], cols["content"]):
+                with zipfile.ZipFile(io.BytesIO(content)) as zf:
+                    for info in zf.infolist():
+                        name = info.filename.rsplit("/", 1)[-1]
+                        if name not in wanted:
+                            continue
+                        member = name[:-4]
+                        rows = {"archive": [], "member": [], "line_number": [], "line": []}
+                        with zf.open(info) as fh:
+                            for n, raw in enumerate(io.TextIOWrapper(fh, encoding="utf-8-sig", newline=""), 1):
+                                rows["archive"].append(path)
+                                rows["member"].append(member)
+                                rows["line_number"].append(n)
+                                rows["line"].append(raw.rstrip("\r\n"))
+                                if len(rows["line"]) >= LINES_PER_BATCH:
+                                    yield pa.RecordBatch.from_pydict(rows)
+                                    rows = {k: [] for k in rows}
+                        if rows["line"]:
+                            yield pa.RecordBatch.from_pydict(rows)
+
+    return archives.select("path", "content").mapInArrow(unpack, schema)
+
+
+def read_timetable_archives(spark: SparkSession, path: str, members: tuple[str, ...] = ("stops", "stop_times")
+                            ) -> dict[str, DataFrame]:
+    """The typed members of every zipped timetable under ``path``, with an ``archive`` column.
+
+    Fails naming every wanted member that some archive lacks. The header
+    line of each member (one row per archive and member) is read to learn
+    its columns; every other line is parsed by Spark with ``from_csv``.
+    """
+    archives = spark.read.format("binaryFile").option("pathGlobFilter", "*.zip").load(path)
+    # Unpacked once, spread round-robin so parsing runs in parallel, and kept for the header read and the parse.
+    ensure_checkpoint_dir(spark)
+    lines = (archive_lines(archives, members).repartition(int(spark.conf.get("spark.sql.shuffle.partitions")))
+             .checkpoint(eager=True))
+    headers = {(r.archive, r.member): r.line for r in
+               lines.filter(F.col("line_number") == 1).select("archive", "member", "line").collect()}
+    names = sorted({r.path for r in archives.select("path").collect()})
+    missing = sorted({m for a in names for m in members if (a, m) not in headers})
+    if missing:
+        raise FileNotFoundError(f"timetable archives under {path} lack members: {', '.join(missing)}")
+    out = {}
+    for member in members:
+        parts = []
+        for archive in names:
+            cols = [c.strip().strip('"') for c in headers[(archive, member)].lstrip("\ufeff").split(",")]
+            schema = ", ".join(f"`{c}` string" for c in cols)
+            rows = (lines.filter((F.col("archive") == archive) & (F.col("member") == member)
+                                 & (F.col("line_number") > 1))
+                    .select("archive", F.from_csv("line", schema, {"ignoreLeadingWhiteSpace": "false",
+                                                                   "ignoreTrailingWhiteSpace": "false"})
+                            .alias("r"))
+                    .select("archive", "r.*"))
+            typed = READERS[member](rows) if member in READERS else rows
+            parts.append(typed.withColumn("archive", F.lit(archive)))
+        df = parts[0]
+        for p in parts[1:]:
+            df = df.unionByName(p, allowMissingColumns=True)
+        out[member] = df
+    return out
