@@ -15,3 +15,14 @@ def test_incremental_refresh_equals_full_estimate(spark, small):
     assert refreshed.exceptAll(full).count() == 0 and full.exceptAll(refreshed).count() == 0
     days = [d for d in os.listdir(f"{root}/speeds") if d.startswith("day=")]
     assert len(days) >= 1
+
+
+def test_ingest_job_counters_equal_the_counts_query(spark, small):
+    from transitlens.sources.sinks import Store
+
+    root = tempfile.mkdtemp(prefix="ingest-")
+    stored = jobs.collect_positions(spark, small, store_root=root)
+    assert stored.count() == observed.stored(spark, small).count()
+    written = Store(spark, root).read("ingest_counts")
+    want = observed.ingest_counts(spark, small).select(*written.columns)
+    assert written.exceptAll(want).count() == 0 and want.exceptAll(written).count() == 0

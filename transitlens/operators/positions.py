@@ -175,14 +175,18 @@ def alert_ids(positions: DataFrame, trip_updates: DataFrame) -> DataFrame:
     return a.unionByName(b).distinct()
 
 
-def ingest_counts(polls: DataFrame, positions: DataFrame, trip_updates: DataFrame) -> DataFrame:
+def ingest_counts(polls: DataFrame, positions: DataFrame, trip_updates: DataFrame,
+                  stored: DataFrame | None = None) -> DataFrame:
     """Per poll: updates, pings and alerts received; pings stored, repeated, rejected.
 
     A ping is rejected without coordinates or vehicle, or when its poll fails
     validation; it is repeated when an earlier storable ping has the same
-    content. Everything is aggregated per poll before the joins.
+    content. ``stored`` is the stored-ping table when it has already been
+    written (otherwise it is derived here). Everything is aggregated per poll
+    before the joins.
     """
-    stored = stored_positions(positions, polls).groupBy("poll_id").agg(F.count(F.lit(1)).alias("stored"))
+    kept = stored if stored is not None else stored_positions(positions, polls)
+    stored = kept.groupBy("poll_id").agg(F.count(F.lit(1)).alias("stored"))
     accepted = valid_polls(polls).select(F.col("id").alias("poll_id"), F.lit(True).alias("valid"))
     received = (positions.select("poll_id", "latitude", "longitude", "vehicle_id")
                 .join(accepted, "poll_id", "left")

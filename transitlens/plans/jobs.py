@@ -54,7 +54,7 @@ def ingest_positions(ds: DataSet, store: Store) -> dict[str, int]:
     store.append("positions", stored, partition_by=["day"])
     store.append("polls", PL.valid_polls(ds.polls))
     store.append("quarantine", PL.quarantine_snapshots(ds.polls, ds.positions))
-    counts = P.ingest_counts(ds.polls, ds.positions, ds.trip_updates)
+    counts = P.ingest_counts(ds.polls, ds.positions, ds.trip_updates, stored=store.read("positions"))
     store.append("ingest_counts", counts)
     totals = store.read("ingest_counts").agg(*[F.sum(c).alias(c) for c in
                                                ("pings", "stored", "repeated", "rejected")]).first()
