@@ -24,7 +24,6 @@ from transitlens.operators import quality as Q
 from transitlens.operators import timetable as TT
 from transitlens.operators import trips as TR
 from transitlens.plans.observed import delay_tables
-from transitlens.plans.observed import prepared as prepared_schedule
 from transitlens.plans.observed import stored as stored_pings
 from transitlens.session import run_dir
 from transitlens.sources import siri as S
