@@ -8,8 +8,8 @@ row), and a bracket around the wanted order statistics is narrowed:
 
 1. Each round splits every group's bracket ``[lo, hi]`` into ``bins``
    equal-width bins and sums the counts per bin: one aggregate whose output
-   has at most ``bins`` rows per group, small enough for the driver.
-2. The driver keeps the bins holding the wanted ranks; the bracket becomes
+   has at most ``bins`` rows per group, small enough for the Spark driver.
+2. The Spark driver keeps the bins holding the wanted ranks; the bracket becomes
    the smallest and largest value actually seen in them, and the counts of
    the bins below are added to the rank offset.
 3. When a bracket holds at most ``final_limit`` distinct values, a window
