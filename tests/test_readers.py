@@ -66,3 +66,21 @@ def test_zipped_timetable_reads_back(spark, small):
         zf.writestr("stops.txt", "stop_id,stop_name\n1,A\n")
     with pytest.raises(FileNotFoundError, match="stop_times"):
         read_timetable_archives(spark, folder)
+
+
+def test_trip_trace_export_keeps_global_order(spark, small):
+    root = tempfile.mkdtemp(prefix="traces-")
+    jobs.trip_traces(spark, small, store_root=root)
+    folder = f"{root}/exports/trip_traces"
+    parts = sorted(p for p in os.listdir(folder) if p.endswith(".parquet"))
+    assert len(parts) >= 1
+    import pyarrow.parquet as pq
+
+    rows = []
+    for p in parts:
+        t = pq.read_table(os.path.join(folder, p)).to_pylist()
+        rows += [(r["trip_id"], r["current_stop_sequence"] is not None, r["current_stop_sequence"] or 0,
+                  r["timestamp"] is not None, r["timestamp"], r["id"]) for r in t]
+    key = [(a, b, c, d, e.timestamp() if e is not None else 0, f) for a, b, c, d, e, f in rows]
+    assert key == sorted(key)
+    assert len(rows) == spark.read.parquet(folder).count()
