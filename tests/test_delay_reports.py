@@ -29,3 +29,27 @@ def test_summary_counts_add_up(spark, medium):
     minutes = observed.delay_stats_minutes(spark, medium)
     stats = observed.delay_stats(spark, medium)
     assert minutes.count() == stats.count()
+
+
+def test_each_published_variant_has_the_timetable_rows(spark, medium):
+    published = observed.publish_timetables(spark, medium)
+    n = spark.read.parquet(f"{medium}/gtfs_stop_times.parquet").count()
+    counts = {r.variant: r["count"] for r in published.groupBy("variant").count().collect()}
+    assert counts == {"mean": n, "min": n, "max": n}
+
+
+def test_area_extract_cuts_strictly_inside(spark, small):
+    import tempfile
+
+    from transitlens.plans import jobs
+    from transitlens.sources.sinks import Store
+
+    bounds = (350000.0, 500000.0, 150000.0, 300000.0)
+    root = tempfile.mkdtemp(prefix="area-")
+    rows = {r.table: r.rows for r in jobs.area_extract(spark, small, store_root=root, bounds=bounds).collect()}
+    x0, x1, y0, y1 = bounds
+    clean = Store(spark, root).read("positions")
+    inside = clean.filter((F.col("easting") > x0) & (F.col("easting") < x1)
+                          & (F.col("northing") > y0) & (F.col("northing") < y1)).count()
+    assert rows["positions"] == inside > 0
+    assert set(rows) == {"positions", "speeds", "stop_times", "stop_delays"}
