@@ -87,3 +87,24 @@ def test_siri_matches_elementtree(spark, request, which):
     assert set(got) == set(want_a)
     for key, row in want_a.items():
         assert {k: got[key][k] for k in row} == row, key
+
+
+def test_collect_siri_stores_accepted_and_quarantines_the_rest(spark, odd):
+    import tempfile
+
+    from pyspark.sql import functions as F
+
+    from transitlens.plans import jobs
+    from transitlens.sources.sinks import Store
+
+    root = tempfile.mkdtemp(prefix="siri-")
+    stored = jobs.collect_siri(spark, odd, store_root=root)
+    deliveries = feeds.siri_deliveries(spark, odd)
+    activities = feeds.siri_activities(spark, odd)
+    good = deliveries.filter(F.col("reject_reason").isNull()).select("doc_id")
+    want = activities.filter(F.col("reject_reason").isNull()).join(good, "doc_id", "left_semi")
+    assert stored.count() == want.count()
+    quarantine = Store(spark, root).read("siri_quarantine")
+    bad_docs = deliveries.filter(F.col("reject_reason").isNotNull()).count()
+    bad_acts = activities.filter(F.col("reject_reason").isNotNull()).count()
+    assert quarantine.count() == bad_docs + bad_acts
