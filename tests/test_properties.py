@@ -57,3 +57,39 @@ def test_dedupe_is_idempotent(spark, small, pings):
     assert sorted(r.id for r in twice.collect()) == sorted(r.id for r in once.collect())
     assert all(r.repeats == 0 for r in twice.collect())
     assert sum(r.repeats for r in once.collect()) + once.count() == len(pings)
+
+
+def test_no_pings_leave_the_timetable_unchanged(spark, small):
+    from transitlens.functions.clocks import seconds_to_clock
+    from transitlens.plans import observed
+
+    sched = observed.prepared(spark, small)
+    no_delays = spark.createDataFrame([], "trip_id string, current_stop_sequence int, sample_size long, "
+                                          "min_estimated_delay_secs double, max_estimated_delay_secs double, "
+                                          "mean_estimated_delay_secs double")
+    adjusted = D.adjust_timetable(D.interpolate_full(D.attach_delays_full(sched, no_delays)))
+    want = sched.select("trip_id", "stop_sequence", seconds_to_clock("arrival_secs").alias("a"),
+                        seconds_to_clock("departure_secs").alias("d"))
+    for s in ("mean", "min", "max"):
+        got = adjusted.select("trip_id", "stop_sequence", F.col(f"{s}_arrival_time").alias("a"),
+                              F.col(f"{s}_departure_time").alias("d"))
+        assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    assert {r.dataset for r in adjusted.select("dataset").distinct().collect()} == {"stop_times_only"}
+
+
+def test_shuffle_partitions_do_not_change_results(spark, small):
+    from transitlens.operators import timetable as TT
+    from transitlens.sources.tables import DataSet
+
+    ds = DataSet(spark, small)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    results = []
+    try:
+        for n in ("3", "17"):
+            spark.conf.set("spark.sql.shuffle.partitions", n)
+            chain = D.estimate_delays(P.stored_positions(ds.positions, ds.polls),
+                                      TT.prepare_timetable(ds.stop_times, ds.stops))
+            results.append(sorted(map(tuple, chain["stop_delays"].collect())))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert results[0] == results[1] and len(results[0]) > 0
