@@ -46,10 +46,16 @@ def test_previous_values_match_lag(spark):
     assert got == want
 
 
-def test_lag_by_key_same_rows_on_both_plans(spark):
-    df = _data(spark)
-    order = [F.col("t").asc_nulls_first()]
-    plain = lag_by_key(df, ["k"], order, {"pv": "v"})
-    split = lag_by_key(df, ["k"], order, {"pv": "v"}, hot_rows=0)
-    assert sorted(map(tuple, plain.select("k", "t", "pv").collect())) == \
-        sorted(map(tuple, split.select("k", "t", "pv").collect()))
+def test_lag_by_key_matches_a_plain_window(spark):
+    """One key holds a third of all rows; parts are empty, single or long."""
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    rows = [("hot" if i % 3 == 0 else f"k{i % 40}", None if i % 11 == 0 else (i * 37) % 5000, i, i * 2)
+            for i in range(3000)]
+    df = spark.createDataFrame(rows, "k string, t long, id long, v long")
+    found = lag_by_key(df, ["k"], F.coalesce(F.floor(F.col("t") / 60), F.lit(-1)), ["t", "id"], {"pv": "v", "pt": "t"})
+    w = Window.partitionBy("k").orderBy("t", "id")
+    plain = df.withColumns({"pv": F.lag("v").over(w), "pt": F.lag("t").over(w)})
+    assert found.columns == plain.columns and sorted(found.collect(), key=str) == sorted(plain.collect(), key=str)
+

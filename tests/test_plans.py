@@ -11,9 +11,11 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_speeds_use_one_shuffle_by_trip_and_day(spark, medium):
+def test_previous_pings_are_looked_up_by_hour_of_a_trip(spark, medium):
+    """Whole pings are shuffled once by trip, day and hour; a second time only the candidates for each stop are."""
     plan = _plan(observed.estimate_speeds(spark, medium))
-    assert plan.count("Exchange hashpartitioning") == 1
+    shuffled = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert any("trip_id" in line and "__part" in line for line in shuffled) and len(shuffled) <= 5
     assert "WindowGroupLimit" in plan
     assert "SinglePartition" not in plan
 

@@ -30,7 +30,8 @@ def test_log_files_read_back_line_by_line(spark, small):
 def test_published_feed_reads_back_through_the_timetable_reader(spark, small):
     root = tempfile.mkdtemp(prefix="publish-")
     published = jobs.publish_timetables(spark, small, store_root=root)
-    feed = read_timetable(spark, f"{root}/published/mean")
+    (version,) = os.listdir(f"{root}/published")
+    feed = read_timetable(spark, f"{root}/published/{version}/mean")
     mean = published.filter(F.col("variant") == "mean").drop("variant")
     assert feed["stop_times"].columns == mean.columns
     assert feed["stop_times"].exceptAll(mean).count() == 0 and mean.exceptAll(feed["stop_times"]).count() == 0

@@ -94,21 +94,25 @@ def previous_values(df: DataFrame, keys: list[str], order: list, columns: dict[s
             .drop("__carry", "__first", "__piece", "__seq"))
 
 
-# Above this many rows in one key, ordered work switches to range-partitioned pieces.
-HOT_KEY_ROWS = 2_000_000
-
-
-def lag_by_key(df: DataFrame, keys: list[str], order: list, columns: dict[str, str],
-               hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
-    """Previous-row values per key, choosing the plan by the size of the largest key.
-
-    One partially aggregated count per key finds the largest group. When
-    every key fits comfortably in one task, a plain window (one shuffle)
-    is used; when a key is hot, ``previous_values`` splits it into
-    range-partitioned pieces. Both give the same rows.
+def lag_by_key(df: DataFrame, keys: list[str], part: Column, order: list, columns: dict[str, str]) -> DataFrame:
+    """Previous-row values per key, looking back within parts of a key.
+
+    ``part`` cuts each key's run into consecutive parts: it must never decrease
+    in ``order``, e.g. the hour of a time; ``order`` is ascending with NULLs
+    first. Windows hold one part each, so a key with a large share of all rows is
+    the work of many tasks. The first row of a part takes the last row of the
+    key's nearest earlier part, from a small table with one row per part. Keys
+    and ``part`` must not be NULL.
     """
-    largest = df.groupBy(*keys).count().agg(F.max("count").alias("n")).first()["n"] or 0
-    if largest > hot_rows:
-        return previous_values(df, keys, order, columns)
-    w = Window.partitionBy(*keys).orderBy(*_cols(order))
-    return df.withColumns({name: F.lag(src).over(w) for name, src in columns.items()})
+    rows = df.withColumn("__part", part)
+    within = Window.partitionBy(*keys, "__part").orderBy(*_cols(order))
+    last = rows.groupBy(*keys, "__part").agg(
+        F.max_by(F.struct(*[F.col(src).alias(name) for name, src in columns.items()]), F.struct(*_cols(order)))
+        .alias("__last"))
+    carry = last.withColumn("__carry", F.lag("__last").over(Window.partitionBy(*keys).orderBy("__part"))).drop("__last")
+    lagged = rows.withColumns({name: F.lag(src).over(within) for name, src in columns.items()}
+                              | {"__first": F.row_number().over(within) == 1})
+    joined = lagged.join(carry, [*keys, "__part"], "left")
+    return joined.select(*[c for c in rows.columns if c != "__part"],
+                         *[F.when(F.col("__first"), F.col("__carry")[name]).otherwise(F.col(name)).alias(name)
+                           for name in columns])

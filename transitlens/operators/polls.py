@@ -61,21 +61,13 @@ def number_polls(polls: DataFrame) -> DataFrame:
         .select("id", "poll_number")
 
 
-def poll_range(polls: DataFrame, positions: DataFrame, first: int, last: int,
-               broadcast_limit: int = 1_000_000) -> DataFrame:
-    """Pings of polls numbered ``first`` to ``last`` inclusive, with the number.
-
-    The selected poll list holds at most ``last - first + 1`` rows, a bound
-    known before running, so it is broadcast when that bound is small;
-    otherwise Spark's own join selection applies.
-    """
-    if first > last:
+def poll_range(polls: DataFrame, positions: DataFrame, first: int = 0, last: int | None = None) -> DataFrame:
+    """Pings of polls numbered ``first`` to ``last`` inclusive (None: to the end), with the number."""
+    if last is not None and first > last:
         raise ValueError(f"poll range is empty: first ({first}) > last ({last})")
     chosen = (number_polls(polls)
-              .filter(F.col("poll_number").between(first, last))
+              .filter((F.col("poll_number") >= first) & (F.lit(True) if last is None else F.col("poll_number") <= last))
               .select(F.col("id").alias("poll_id"), "poll_number"))
-    if last - first + 1 <= broadcast_limit:
-        chosen = F.broadcast(chosen)
     return positions.select("id", "poll_id").join(chosen, "poll_id", "inner") \
         .select("id", "poll_id", "poll_number")
 

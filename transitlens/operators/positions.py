@@ -175,28 +175,26 @@ def alert_ids(positions: DataFrame, trip_updates: DataFrame) -> DataFrame:
     return a.unionByName(b).distinct()
 
 
-def ingest_counts(polls: DataFrame, positions: DataFrame, trip_updates: DataFrame,
-                  stored: DataFrame | None = None) -> DataFrame:
+def ingest_counts(polls: DataFrame, positions: DataFrame, trip_updates: DataFrame) -> DataFrame:
     """Per poll: updates, pings and alerts received; pings stored, repeated, rejected.
 
-    A ping is rejected without coordinates or vehicle, or when its poll fails
-    validation; it is repeated when an earlier storable ping has the same
-    content. ``stored`` is the stored-ping table when it has already been
-    written (otherwise it is derived here). Everything is aggregated per poll
-    before the joins.
+    A ping is rejected without coordinates, or when its poll fails validation.
+    Any other ping is repeated when a ping with a smaller id, rejected or not,
+    has the same content. Everything is aggregated per poll before the joins.
     """
-    kept = stored if stored is not None else stored_positions(positions, polls)
-    stored = kept.groupBy("poll_id").agg(F.count(F.lit(1)).alias("stored"))
+    first = (positions.select("id", fingerprint(positions).alias("content")).groupBy("content")
+             .agg(F.min("id").alias("id")).select("id", F.lit(True).alias("is_first")))
     accepted = valid_polls(polls).select(F.col("id").alias("poll_id"), F.lit(True).alias("valid"))
-    received = (positions.select("poll_id", "latitude", "longitude", "vehicle_id")
-                .join(accepted, "poll_id", "left")
+    rejected = F.col("valid").isNull() | F.col("latitude").isNull() | F.col("longitude").isNull()
+    received = (positions.select("id", "poll_id", "latitude", "longitude")
+                .join(accepted, "poll_id", "left").join(first, "id", "left")
                 .groupBy("poll_id")
-                .agg(F.count(F.lit(1)).alias("pings"),
-                     F.count_if(F.col("valid").isNull() | incomplete_reason().isNotNull()).alias("rejected")))
+                .agg(F.count(F.lit(1)).alias("pings"), F.count_if(rejected).alias("rejected"),
+                     F.count_if(~rejected & F.col("is_first").isNull()).alias("repeated")))
     updates = trip_updates.groupBy("poll_id").agg(F.count(F.lit(1)).alias("updates"))
     alerts = alert_ids(positions, trip_updates).groupBy("poll_id").agg(F.count(F.lit(1)).alias("alerts"))
     out = polls.select(F.col("id").alias("poll_id"))
-    for part in (updates, received, alerts, stored):
+    for part in (updates, received, alerts):
         out = out.join(part, "poll_id", "left")
 
     def z(name: str) -> Column:
@@ -204,7 +202,7 @@ def ingest_counts(polls: DataFrame, positions: DataFrame, trip_updates: DataFram
 
     return out.select(
         "poll_id", z("updates").alias("updates"), z("pings").alias("pings"), z("alerts").alias("alerts"),
-        z("stored").alias("stored"), (z("pings") - z("rejected") - z("stored")).alias("repeated"),
+        (z("pings") - z("rejected") - z("repeated")).alias("stored"), z("repeated").alias("repeated"),
         z("rejected").alias("rejected"))
 
 
@@ -331,20 +329,25 @@ FROM t
 """
 
 POLL_INGEST_COUNTS_SQL = STORED_PINGS_CTE + """,
+judged AS (
+  SELECT p.poll_id, v.id IS NULL OR p.latitude IS NULL OR p.longitude IS NULL AS bad,
+         p.id > min(p.id) OVER (PARTITION BY trip_id, route_id, direction_id, start_time, start_date,
+           schedule_relationship, vehicle_id, vehicle_label, vehicle_license_plate, vehicle_wheelchair_accessible,
+           latitude, longitude, bearing, odometer, speed, current_stop_sequence, stop_id, current_status,
+           "timestamp", congestion_level, occupancy_status, is_deleted) AS again
+  FROM vehicle_positions p LEFT JOIN valid v ON v.id = p.poll_id),
 received AS (
-  SELECT p.poll_id, count(*) AS pings,
-         count(*) FILTER (WHERE v.id IS NULL OR p.latitude IS NULL OR p.longitude IS NULL
-                                OR p.vehicle_id IS NULL) AS rejected
-  FROM vehicle_positions p LEFT JOIN valid v ON v.id = p.poll_id GROUP BY p.poll_id),
-kept AS (SELECT poll_id, count(*) AS stored FROM stored GROUP BY poll_id),
+  SELECT poll_id, count(*) AS pings, count(*) FILTER (WHERE bad) AS rejected,
+         count(*) FILTER (WHERE NOT bad AND again) AS repeated
+  FROM judged GROUP BY poll_id),
 upd AS (SELECT poll_id, count(*) AS updates FROM trip_updates GROUP BY poll_id),
 al AS (SELECT poll_id, count(*) AS alerts FROM (
          SELECT poll_id, entity_id FROM vehicle_positions WHERE has_alert
          UNION SELECT poll_id, entity_id FROM trip_updates WHERE has_alert) GROUP BY poll_id)
 SELECT f.id AS poll_id, coalesce(u.updates, 0) AS updates, coalesce(r.pings, 0) AS pings,
-       coalesce(a.alerts, 0) AS alerts, coalesce(k.stored, 0) AS stored,
-       coalesce(r.pings, 0) - coalesce(r.rejected, 0) - coalesce(k.stored, 0) AS repeated,
+       coalesce(a.alerts, 0) AS alerts, coalesce(r.pings - r.rejected - r.repeated, 0) AS stored,
+       coalesce(r.repeated, 0) AS repeated,
        coalesce(r.rejected, 0) AS rejected
 FROM feed_polls f LEFT JOIN upd u ON u.poll_id = f.id LEFT JOIN received r ON r.poll_id = f.id
-     LEFT JOIN al a ON a.poll_id = f.id LEFT JOIN kept k ON k.poll_id = f.id
+     LEFT JOIN al a ON a.poll_id = f.id
 """

@@ -2,10 +2,9 @@
 
 A trajectory is one trip's pings on one UTC day in time order. Previous-ping
 lookups are keyed by trip (and day), so the work spreads over all trips;
-pings without a trip are removed before the shuffle. If one trip key holds a
-very large share of the pings (a feed that puts one trip id on everything),
-``ordered.lag_by_key`` splits it into range-partitioned pieces instead of
-sending it to one task.
+pings without a trip are removed before the shuffle. ``ordered.lag_by_key``
+looks back within hours of a trip, so a trip id that holds a very large share of
+the pings (a feed that puts one id on everything) is not one task's work.
 """
 
 from __future__ import annotations
@@ -39,7 +38,8 @@ def segment_columns(df: DataFrame) -> DataFrame:
 def with_previous_ping(stored: DataFrame) -> DataFrame:
     """On-trip pings with a time, each with its predecessor on the same trip and UTC day."""
     pings = on_trip(stored).filter(F.col("timestamp").isNotNull()).withColumn("day", utc_day("timestamp"))
-    pings = lag_by_key(pings, ["trip_id", "day"], ["timestamp", "id"], PREVIOUS_SOURCES)
+    pings = lag_by_key(pings, ["trip_id", "day"], F.date_trunc("hour", "timestamp"), ["timestamp", "id"],
+                       PREVIOUS_SOURCES)
     return segment_columns(pings)
 
 
@@ -82,8 +82,8 @@ def previous_ping_by_stop(stored: DataFrame) -> DataFrame:
 
     Gaps can be negative or NULL; speed is NULL when the gap is 0 or NULL.
     """
-    order = [F.col("current_stop_sequence").asc_nulls_first(), F.col("timestamp").asc_nulls_first(), F.col("id")]
-    pings = lag_by_key(on_trip(stored), ["trip_id"], order, PREVIOUS_SOURCES)
+    pings = lag_by_key(on_trip(stored), ["trip_id"], F.coalesce("current_stop_sequence", F.lit(-1)),
+                       ["current_stop_sequence", "timestamp", "id"], PREVIOUS_SOURCES)
     return segment_columns(pings).select("id", "trip_id", *PREVIOUS_COLUMNS)
 
 

@@ -11,8 +11,8 @@ pruning and filter pushdown, and cuts their lineage, so a lost executor only
 costs the stage it was running.
 
 A table is reused only within one Spark application, for the same data-set
-folder and the same options, and only while the input tables keep their
-modification times; otherwise it is rebuilt into a new folder.
+folder and the same options, and only while the input tables consist of the
+same files; otherwise it is rebuilt into a new folder.
 """
 
 from __future__ import annotations
@@ -21,18 +21,21 @@ import threading
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from transitlens.session import run_dir
-from transitlens.sources.sinks import _jvm_path, path_exists
+from transitlens.sources.sinks import path_exists
 from transitlens.sources.tables import table_path
 
 _BUILT: dict[tuple, str] = {}
 _LOCK = threading.Lock()
 
 
-def _modified(spark: SparkSession, path: str) -> int:
-    fs, p = _jvm_path(spark, path)
-    return int(fs.getFileStatus(p).getModificationTime()) if fs.exists(p) else -1
+def _files(spark: SparkSession, path: str) -> tuple:
+    """What tells one state of a table from another: number, sizes and times of all its files."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    return tuple(files.select("path", "length", "modificationTime")
+                 .agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first())
 
 
 def derived_table(spark: SparkSession, folder: str, name: str, inputs: tuple[str, ...],
@@ -43,7 +46,7 @@ def derived_table(spark: SparkSession, folder: str, name: str, inputs: tuple[str
     the identity of the written table.
     """
     key = (spark.sparkContext.applicationId, folder.rstrip("/"), name, options,
-           tuple(_modified(spark, table_path(folder, t)) for t in inputs))
+           tuple(_files(spark, table_path(folder, t)) for t in inputs))
     with _LOCK:
         path = _BUILT.get(key)
     if path is not None and path_exists(spark, path):

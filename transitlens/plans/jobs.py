@@ -28,7 +28,7 @@ from transitlens.plans.observed import stored as stored_pings
 from transitlens.session import run_dir
 from transitlens.sources import siri as S
 from transitlens.sources.logs import log_lines
-from transitlens.sources.sinks import Store, export_csv
+from transitlens.sources.sinks import CSV_OPTIONS, Store, export_csv
 from transitlens.sources.tables import DataSet
 
 log = logging.getLogger(__name__)
@@ -47,14 +47,15 @@ def ingest_positions(ds: DataSet, store: Store) -> dict[str, int]:
     Appends stored pings to ``positions`` (partitioned by UTC day) and every
     valid poll to ``polls`` (even when all its pings repeat), writes rejected
     polls with their reason to ``quarantine`` and per-poll counters to
-    ``ingest_counts``. Returns the totals of the counters.
+    ``ingest_counts``. Reports that the store holds from an earlier batch are not
+    stored again, so a batch can be repeated after a failure. Returns the totals
+    of the counters.
     """
     stored = P.stored_positions(ds.positions, ds.polls).withColumn("day", utc_day("timestamp"))
-    store.append("positions", stored, partition_by=["day"])
-    store.append("polls", PL.valid_polls(ds.polls))
-    store.append("quarantine", PL.quarantine_snapshots(ds.polls, ds.positions))
-    counts = P.ingest_counts(ds.polls, ds.positions, ds.trip_updates, stored=store.read("positions"))
-    store.append("ingest_counts", counts)
+    store.append_new("positions", stored, "identifier_hash", partition_by=["day"])
+    store.append_new("polls", PL.valid_polls(ds.polls), "id")
+    store.append_new("quarantine", PL.quarantine_snapshots(ds.polls, ds.positions), "poll_id")
+    store.append_new("ingest_counts", P.ingest_counts(ds.polls, ds.positions, ds.trip_updates), "poll_id")
     totals = store.read("ingest_counts").agg(*[F.sum(c).alias(c) for c in
                                                ("pings", "stored", "repeated", "rejected")]).first()
     summary = {k: int(v or 0) for k, v in totals.asDict().items()}
@@ -88,35 +89,26 @@ def prepare_timetable(spark: SparkSession, folder: str, store_root: str | None =
 # --- the observed timetable -------------------------------------------------------------------
 
 
-def run_delay_chain(ds: DataSet, store: Store, midnight: str = "stopped_overrides",
-                    **limits: float) -> dict[str, DataFrame]:
+def run_delay_chain(ds: DataSet, store: Store, **options) -> dict[str, DataFrame]:
     """The two-pass delay estimate with its tables stored in ``store``.
 
     Stores ``prepared_stop_times``, the ``rejected_positions`` audit table,
-    ``positions`` (by UTC day) with the flagged pings deleted, and replaces
-    ``speeds`` (by day) and ``stop_delays``. The estimate itself comes from
-    the session's shared delay tables, so jobs that need the same chain in
-    one session compute it once.
+    ``positions`` (by UTC day) without the flagged pings, ``speeds`` (by day)
+    and ``stop_delays``.
     """
-    t = delay_tables(ds.spark, ds.folder, midnight=midnight, **limits)
-    store.replace("prepared_stop_times", t["prepared"])
-    store.replace("rejected_positions", t["rejected"])
-    store.replace("positions", t["clean_positions"].withColumn("day", utc_day("timestamp")), partition_by=["day"])
-    store.replace("speeds", t["speeds"].withColumn("day", utc_day("timestamp")), partition_by=["day"])
-    store.replace("stop_delays", t["stop_delays"])
-    return {"positions": store.read("positions"), "prepared": store.read("prepared_stop_times"),
-            "rejected": store.read("rejected_positions"), "speeds": store.read("speeds").select(*TR.SPEED_COLUMNS),
-            "stop_delays": store.read("stop_delays")}
+    t = delay_tables(ds.spark, ds.folder, store=store, **options)
+    return {"positions": t["clean_positions"], "prepared": t["prepared"], "rejected": t["rejected"],
+            "speeds": t["speeds"], "stop_delays": t["stop_delays"]}
 
 
 def run_observed_timetable(ds: DataSet, store: Store, base_feed: dict[str, DataFrame] | None = None,
-                           **options) -> DataFrame:
+                           **options) -> tuple[DataFrame, str]:
     """The flagship: delays, statistics, filled gaps and three published timetables.
 
     Exports the statistics as CSV and the adjusted table as bzip2 CSV, then
     publishes one feed per statistic (stop times in the standard column
-    order, the base feed's other tables unchanged) into ``published``, all
-    or nothing.
+    order, the base feed's other tables unchanged) into a new version below
+    ``published``, all or nothing. Returns the published rows and their folder.
     """
     t = run_delay_chain(ds, store, **options)
     stats = D.delay_stats(t["stop_delays"])
@@ -137,18 +129,16 @@ def run_observed_timetable(ds: DataSet, store: Store, base_feed: dict[str, DataF
         parts[f"{variant}/stop_times"] = (rows, None)
         for name, table in others.items():
             parts[f"{variant}/{name}"] = (table, None)
-    store.publish("published", parts)
-    return published
+    return published, store.publish("published", parts)
 
 
 def build_observed_timetable(spark: SparkSession, folder: str, store_root: str | None = None) -> DataFrame:
     """Run the flagship over ``folder``; returns the published stop times (all variants)."""
     store = _store(spark, "observed_timetable", store_root)
-    run_observed_timetable(DataSet(spark, folder), store)
+    _, target = run_observed_timetable(DataSet(spark, folder), store)
     out = None
     for variant in D.STATISTICS:
-        part = (spark.read.option("header", True).schema(_published_schema())
-                .csv(store.path(f"published/{variant}/stop_times"))
+        part = (spark.read.options(**CSV_OPTIONS).schema(_published_schema()).csv(f"{target}/{variant}/stop_times")
                 .select(F.lit(variant).alias("variant"), "*"))
         out = part if out is None else out.unionByName(part)
     return out
@@ -194,8 +184,7 @@ def adjust_timetable(spark: SparkSession, folder: str, store_root: str | None =
 def publish_timetables(spark: SparkSession, folder: str, store_root: str | None = None) -> DataFrame:
     """The three published stop-time tables, written as feeds."""
     store = _store(spark, "publish_timetables", store_root)
-    published = run_observed_timetable(DataSet(spark, folder), store)
-    return published
+    return run_observed_timetable(DataSet(spark, folder), store)[0]
 
 
 def incremental_speeds(spark: SparkSession, folder: str, new_poll_ids: list[int] | None = None,
@@ -236,20 +225,31 @@ def incremental_speeds(spark: SparkSession, folder: str, new_poll_ids: list[int]
 # --- history, extracts and reports ------------------------------------------------------------
 
 
-def register_adjusted_timetables(spark: SparkSession, folder: str, store_root: str | None = None,
-                                 run_time: dt.datetime | None = None) -> DataFrame:
-    """Append three adjusted versions (mean, min, max) to a copy of the version history."""
-    ds = DataSet(spark, folder)
-    store = _store(spark, "register_adjusted_timetables", store_root)
-    store.replace("timetable_versions", ds.timetable_versions)
-    new = H.register_adjusted_timetables(store.read("timetable_versions"), run_time=run_time)
+def _register_published(store: Store, history: DataFrame, published: DataFrame, base_id: int | None,
+                        run_time: dt.datetime | None) -> DataFrame:
+    """Append three versions to the store's history and store the published stop times under their ids."""
+    if not store.exists("timetable_versions"):
+        store.append("timetable_versions", history)
+    new = H.register_adjusted_timetables(store.read("timetable_versions"), base_id=base_id, run_time=run_time)
     store.replace("new_versions", new)
     new = store.read("new_versions")
     store.append("timetable_versions", H.history_rows(new))
+    versions = new.select(F.col("delay_calculation").alias("variant"), F.col("id").alias("timetable_id"))
+    store.append("versioned_stop_times", published.join(F.broadcast(versions), "variant"),  # three rows
+                 partition_by=["timetable_id"])
     return new.select("delay_calculation", "adjusted", "base_timetable_id", "feed_update_time", "created_date",
                       "id", "timetable_path")
 
 
+def register_adjusted_timetables(spark: SparkSession, folder: str, store_root: str | None = None,
+                                 run_time: dt.datetime | None = None) -> DataFrame:
+    """Add three adjusted versions (mean, min, max) to the version history, each with its stop times."""
+    ds = DataSet(spark, folder)
+    store = _store(spark, "register_adjusted_timetables", store_root)
+    published, _ = run_observed_timetable(ds, store)
+    return _register_published(store, ds.timetable_versions, published, None, run_time)
+
+
 def refresh_timetable(spark: SparkSession, folder: str, store_root: str | None = None,
                       as_of: dt.date = dt.date(2024, 3, 11), max_age_days: int = 7) -> DataFrame:
     """Periodic run: newest base timetable and a recent capture, build, register three versions.
@@ -268,18 +268,9 @@ def refresh_timetable(spark: SparkSession, folder: str, store_root: str | None =
                                          "feed_update_time timestamp, created_date timestamp, id long, "
                                          "timetable_path string")
     log.info("refreshing timetable %s with capture %s", base["timetable_path"], capture["path"])
-    published = run_observed_timetable(ds, store)
-    store.replace("timetable_versions", ds.timetable_versions)
-    new = H.register_adjusted_timetables(store.read("timetable_versions"), base_id=base["id"],
-                                         run_time=dt.datetime.combine(as_of, dt.time()))
-    store.replace("new_versions", new)
-    new = store.read("new_versions")
-    store.append("timetable_versions", H.history_rows(new))
-    versions = new.select(F.col("delay_calculation").alias("variant"), F.col("id").alias("timetable_id"))
-    store.replace("versioned_stop_times", published.join(F.broadcast(versions), "variant"),
-                  partition_by=["timetable_id"])
-    return new.select("delay_calculation", "adjusted", "base_timetable_id", "feed_update_time", "created_date",
-                      "id", "timetable_path")
+    published, _ = run_observed_timetable(ds, store)
+    return _register_published(store, ds.timetable_versions, published, base["id"],
+                               dt.datetime.combine(as_of, dt.time()))
 
 
 AREA_DEFAULT = (350000.0, 500000.0, 150000.0, 300000.0)
@@ -367,28 +358,43 @@ def feed_quality_report(spark: SparkSession, folder: str, store_root: str | None
     return spark.createDataFrame(rows, "table string, rows long")
 
 
-def collect_siri(spark: SparkSession, folder: str, store_root: str | None = None) -> DataFrame:
-    """Whole XML ingest: deliveries and their activities appended, bad ones quarantined.
+def _collect_siri(docs: DataFrame, store: Store) -> DataFrame:
+    """Store the deliveries and activities of SIRI documents; returns all activities with their check.
 
-    Malformed documents and deliveries or activities that lack required tags
-    go to ``siri_quarantine``; accepted activities are linked to their
-    delivery by ``doc_id``. Returns the stored activities.
+    Accepted activities of every well-formed document are stored, linked to
+    their delivery by ``doc_id``. Malformed documents, deliveries that lack a
+    required tag and activities that do go to ``siri_quarantine``. Documents that
+    the store already holds are not stored again.
     """
-    docs = DataSet(spark, folder).siri_documents
-    store = _store(spark, "collect_siri", store_root)
+    store.replace("siri_activity_check", S.siri_activities(docs))
+    checked = store.read("siri_activity_check")
     deliveries = S.siri_deliveries(docs)
-    store.replace("siri_delivery_check", deliveries)
-    deliveries = store.read("siri_delivery_check")
-    activities = S.siri_activities(docs)
-    store.replace("siri_activity_check", activities)
-    activities = store.read("siri_activity_check")
-    good_docs = deliveries.filter(F.col("reject_reason").isNull()).select("doc_id")
-    store.append("siri_deliveries", deliveries.filter(F.col("reject_reason").isNull()))
-    store.append("siri_activities", activities.filter(F.col("reject_reason").isNull())
-                 .join(good_docs, "doc_id", "left_semi"))
-    quarantine = deliveries.filter(F.col("reject_reason").isNotNull()).select(
-        "doc_id", F.lit(None).cast("int").alias("activity_index"), F.col("reject_reason").alias("reason")) \
-        .unionByName(activities.filter(F.col("reject_reason").isNotNull())
-                     .select("doc_id", "activity_index", F.col("reject_reason").alias("reason")))
-    store.append("siri_quarantine", quarantine)
+    bad = F.col("reject_reason").isNotNull()
+    quarantine = deliveries.filter(bad).select("doc_id", F.lit(None).cast("int").alias("activity_index"),
+                                               F.col("reject_reason").alias("reason")) \
+        .unionByName(checked.filter(bad).select("doc_id", "activity_index", F.col("reject_reason").alias("reason")))
+    store.append_new("siri_activities", checked.filter(~bad), "doc_id")
+    store.append_new("siri_quarantine", quarantine, "doc_id")
+    store.append_new("siri_deliveries", deliveries.filter(F.coalesce("reject_reason", F.lit("")) != "malformed"), "doc_id")
+    return checked
+
+
+def siri_activities(spark: SparkSession, folder: str, store_root: str | None = None) -> DataFrame:
+    """Every vehicle activity with its reject reason; the good ones stored, the bad ones quarantined."""
+    return _collect_siri(DataSet(spark, folder).siri_documents, _store(spark, "siri_activities", store_root))
+
+
+def collect_siri(spark: SparkSession, folder: str, store_root: str | None = None) -> DataFrame:
+    """Whole XML ingest of ``folder``; returns the stored activities."""
+    store = _store(spark, "collect_siri", store_root)
+    _collect_siri(DataSet(spark, folder).siri_documents, store)
     return store.read("siri_activities")
+
+
+def quarantine_snapshots(spark: SparkSession, folder: str, store_root: str | None = None) -> DataFrame:
+    """Store valid polls, and the rejected ones with their reason in a table of their own; returns the latter."""
+    ds = DataSet(spark, folder)
+    store = _store(spark, "quarantine_snapshots", store_root)
+    store.append_new("polls", PL.valid_polls(ds.polls), "id")
+    store.append_new("quarantine", PL.quarantine_snapshots(ds.polls, ds.positions), "poll_id")
+    return store.read("quarantine")

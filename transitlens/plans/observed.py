@@ -8,14 +8,18 @@ the plan.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from transitlens.functions.timecols import utc_day
 from transitlens.operators import delays as D
 from transitlens.operators import positions as P
 from transitlens.operators import timetable as TT
 from transitlens.operators import trips as TR
 from transitlens.plans.derived import derived_table
+from transitlens.sources.sinks import Store
 from transitlens.sources.tables import DataSet
 
 
@@ -37,29 +41,36 @@ REALTIME_AND_SCHEDULE = ("vehicle_positions", "feed_polls", "gtfs_stop_times", "
 
 
 def delay_tables(spark: SparkSession, folder: str, midnight: str = "stopped_overrides", pick: str = "latest",
-                 **limits: float) -> dict[str, DataFrame]:
+                 store: Store | None = None, **limits: float) -> dict[str, DataFrame]:
     """All tables of the two-pass delay estimate for ``folder``.
 
-    The audit table of rejected pings, the recomputed speeds and the final
-    stop delays are written once per option set; the first pass and the
-    cleaned pings are lazy views over them.
+    Each pass runs once and each table is written once: into ``store`` when one
+    is given, replacing what it held, else into the session's shared folder, for
+    later jobs with the same options. The first pass is a lazy view, which costs
+    nothing unless it is read.
     """
     pings, sched = stored(spark, folder), prepared(spark, folder)
     options = (midnight, pick, tuple(sorted(limits.items())))
 
-    def chain():
-        return D.estimate_delays(pings, sched, midnight=midnight, pick=pick, **limits)
-
-    rejected = derived_table(spark, folder, "rejected_positions", REALTIME_AND_SCHEDULE,
-                             lambda: chain()["rejected"], options)
-    clean = pings.join(rejected.select(F.col("position_id").alias("id")), "id", "left_anti")
-    speeds = derived_table(spark, folder, "speeds", REALTIME_AND_SCHEDULE,
-                           lambda: TR.estimate_speeds(clean, pick), options)
+    def keep(name: str, build: Callable[[], DataFrame], by_day: bool = False) -> DataFrame:
+        if store is None:
+            return derived_table(spark, folder, name, REALTIME_AND_SCHEDULE, build, options)
+        table = build()
+        store.replace(name, table.withColumn("day", utc_day("timestamp")) if by_day else table,
+                      partition_by=["day"] if by_day else None)
+        return store.read(name).select(*table.columns)
+
+    if store is not None:
+        sched = keep("prepared_stop_times", lambda: prepared(spark, folder))
+    rejected = keep("rejected_positions", lambda: D.estimate_delays(pings, sched, midnight=midnight, pick=pick,
+                                                                    **limits)["rejected"])
+    cleaned = pings.join(rejected.select(F.col("position_id").alias("id")), "id", "left_anti").select(*pings.columns)
+    clean = cleaned if store is None else keep("positions", lambda: cleaned, by_day=True)
+    speeds = keep("speeds", lambda: TR.estimate_speeds(clean, pick), by_day=True)
     second = D.use_stopped_time(D.wrap_midnight(D.match_schedule(speeds, sched)))
     if midnight == "nearest":
         second = D.fold_to_nearest_day(second)
-    stop_delays = derived_table(spark, folder, "stop_delays", REALTIME_AND_SCHEDULE,
-                                lambda: second.select(*D.STOP_DELAY_COLUMNS), options)
+    stop_delays = keep("stop_delays", lambda: second.select(*D.STOP_DELAY_COLUMNS))
     first = D.match_schedule(TR.estimate_speeds(pings, pick), sched)
     if midnight == "nearest":
         first = D.fold_to_nearest_day(first)

@@ -15,17 +15,12 @@ def validate_polls(spark: SparkSession, folder: str) -> DataFrame:
     return PL.validate_polls(DataSet(spark, folder).polls)
 
 
-def quarantine_snapshots(spark: SparkSession, folder: str) -> DataFrame:
-    ds = DataSet(spark, folder)
-    return PL.quarantine_snapshots(ds.polls, ds.positions)
-
-
 def number_polls(spark: SparkSession, folder: str) -> DataFrame:
     return PL.number_polls(DataSet(spark, folder).polls)
 
 
-def poll_range(spark: SparkSession, folder: str, first: int = 0, last: int = 59) -> DataFrame:
-    """Pings of the first hour of polls by default (poll numbers 0 to 59)."""
+def poll_range(spark: SparkSession, folder: str, first: int = 0, last: int | None = None) -> DataFrame:
+    """Pings of the polls numbered ``first`` to ``last``; of all polls by default."""
     ds = DataSet(spark, folder)
     return PL.poll_range(ds.polls, ds.positions, first, last)
 

@@ -51,14 +51,17 @@ def shared_dir(spark: SparkSession) -> str:
     """The shared folder for written tables and stream checkpoints.
 
     Reads ``spark.checkpoint.dir`` from the session (or the context's
-    checkpoint directory). When neither is set, a fresh local folder is
-    created and registered so that ``DataFrame.checkpoint`` works too.
+    checkpoint directory). When neither is set, a local session gets a fresh
+    local folder, registered so that ``DataFrame.checkpoint`` works too; on a
+    cluster, where executors don't share one, that is an error.
     """
     found = spark.conf.get(CHECKPOINT_KEY, None)
     if not found:
         found = spark.sparkContext.getCheckpointDir()
     if found:
         return found.rstrip("/")
+    if not spark.sparkContext.master.startswith("local["):
+        raise ValueError(f"set {CHECKPOINT_KEY} to a folder that all executors share")
     made = tempfile.mkdtemp(prefix="transitlens-")
     spark.conf.set(CHECKPOINT_KEY, made)
     spark.sparkContext.setCheckpointDir(made)

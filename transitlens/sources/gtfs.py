@@ -30,7 +30,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 READERS = {"stops": typed_stops, "stop_times": typed_stop_times}
 
 CSV_READ_OPTIONS = {"header": "true", "inferSchema": "false", "ignoreLeadingWhiteSpace": "false",
-                    "ignoreTrailingWhiteSpace": "false", "encoding": "UTF-8"}
+                    "ignoreTrailingWhiteSpace": "false", "encoding": "UTF-8", "escape": '"', "multiLine": "true"}
 
 
 def member_path(spark: SparkSession, folder: str, name: str) -> str | None:
@@ -64,7 +64,9 @@ LINES_PER_BATCH = 50_000
 
 
 def archive_lines(archives: DataFrame, members: tuple[str, ...]) -> DataFrame:
-    """(archive, member, line_number, line) for every line of the wanted members of each zip.
+    """(archive, member, line_number, line) for every record of the wanted members of each zip.
+
+    A record is a line, or several when a quoted value holds line breaks.
 
     ``archives`` has Spark's ``binaryFile`` columns ``path`` and ``content``.
     Lines are emitted in batches, so a large member is never held whole as
@@ -89,12 +91,17 @@ def archive_lines(archives: DataFrame, members: tuple[str, ...]) -> DataFrame:
                             continue
                         member = name[:-4]
                         rows = {"archive": [], "member": [], "line_number": [], "line": []}
+                        record = ""
                         with zf.open(info) as fh:
                             for n, raw in enumerate(io.TextIOWrapper(fh, encoding="utf-8-sig", newline=""), 1):
+                                record += raw
+                                if record.count('"') % 2:  # a quoted value goes on in the next line
+                                    continue
                                 rows["archive"].append(path)
                                 rows["member"].append(member)
                                 rows["line_number"].append(n)
-                                rows["line"].append(raw.rstrip("\r\n"))
+                                rows["line"].append(record.rstrip("\r\n"))
+                                record = ""
                                 if len(rows["line"]) >= LINES_PER_BATCH:
                                     yield pa.RecordBatch.from_pydict(rows)
                                     rows = {k: [] for k in rows}
@@ -131,8 +138,9 @@ def read_timetable_archives(spark: SparkSession, path: str, members: tuple[str,
             schema = ", ".join(f"`{c}` string" for c in cols)
             rows = (lines.filter((F.col("archive") == archive) & (F.col("member") == member)
                                  & (F.col("line_number") > 1))
-                    .select("archive", F.from_csv("line", schema, {"ignoreLeadingWhiteSpace": "false",
-                                                                   "ignoreTrailingWhiteSpace": "false"})
+                    .select("archive", F.from_csv("line", schema, {"ignoreLeadingWhiteSpace": "false", "escape": '"',
+                                                                   "ignoreTrailingWhiteSpace": "false",
+                                                                   "multiLine": "true"})
                             .alias("r"))
                     .select("archive", "r.*"))
             typed = READERS[member](rows) if member in READERS else rows

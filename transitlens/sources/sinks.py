@@ -9,6 +9,7 @@ when every part has been written, so a failure leaves no partial feed.
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -46,7 +47,8 @@ def remove_own(spark: SparkSession, path: str) -> None:
         fs.delete(p, True)
 
 
-CSV_OPTIONS = {"header": "true", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+# Quotes inside a value are doubled, as CSV readers expect.
+CSV_OPTIONS = {"header": "true", "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
 def export_csv(df: DataFrame, path: str, compression: str | None = None) -> str:
@@ -83,6 +85,12 @@ class Store:
             w = w.partitionBy(*partition_by)
         w.parquet(self.path(name))
 
+    def append_new(self, name: str, df: DataFrame, key: str, partition_by: list[str] | None = None) -> None:
+        """Append the rows whose ``key`` the table does not hold yet, so that storing a batch again adds nothing."""
+        if self.exists(name):
+            df = df.join(self.read(name).select(key).distinct(), key, "left_anti").select(*df.columns)
+        self.append(name, df, partition_by)
+
     def replace(self, name: str, df: DataFrame, partition_by: list[str] | None = None,
                 only_given_partitions: bool = False) -> None:
         """Replace a table; with ``only_given_partitions``, only the partitions present in ``df``."""
@@ -108,11 +116,12 @@ class Store:
         return self.path(f"_staging-{name}-{uuid.uuid4().hex[:8]}")
 
     def publish(self, name: str, parts: dict[str, tuple[DataFrame, str | None]]) -> str:
-        """Write several CSV tables into one folder, all or nothing.
+        """Write several CSV tables into a new folder below ``name``, all or nothing; returns that folder.
 
         ``parts`` maps a relative folder to (DataFrame, partition column or
-        None). Everything goes to a staging folder first, which is renamed to
-        ``name`` only after every part is written.
+        None). Everything goes to a staging folder first, which is renamed only
+        after every part is written. Each call makes a version of its own, named
+        by its time, and leaves earlier ones as they are.
         """
         stage = self.staging(name)
         try:
@@ -124,8 +133,7 @@ class Store:
         except Exception:
             remove_own(self.spark, stage)
             raise
-        target = self.path(name)
-        if path_exists(self.spark, target):
-            raise FileExistsError(f"published folder already exists: {target}")
+        version = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
+        target = self.path(f"{name}/{version}-{uuid.uuid4().hex[:6]}")
         rename(self.spark, stage, target)
         return target

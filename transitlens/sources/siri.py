@@ -52,15 +52,36 @@ ACTIVITY_COLUMNS = (
 )
 
 
+_ISO_TIME = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}:?\d{2})$"
+# The root element with its prefix, and what may follow its end tag.
+_ROOT = r"(?s)^\s*(?:<\?.*?\?>\s*|<!--.*?-->\s*|<!DOCTYPE[^>]*>\s*)*<(?:([\w.-]+):)?Siri\b([^>]*)>"
+_END = r"(?s)(?:</(?:[\w.-]+:)?Siri\s*>|/>)\s*(?:<!--(?:(?!-->).)*-->\s*|<\?(?:(?!\?>).)*\?>\s*)*$"
+
+
 def iso_time(col: Column) -> Column:
-    """An ISO-8601 time with offset, as a UTC timestamp; NULL when unparseable."""
-    return F.try_to_timestamp(col)
+    """An ISO-8601 date and time with offset, as a UTC timestamp; NULL for anything else."""
+    return F.when(col.rlike(_ISO_TIME), F.try_to_timestamp(col))
+
+
+def in_namespace(xml: Column) -> Column:
+    """Whether the root element is in the SIRI namespace, as default namespace or by its prefix."""
+    prefix, attributes = F.regexp_extract(xml, _ROOT, 1), F.regexp_extract(xml, _ROOT, 2)
+    name = F.when(prefix == "", F.lit("xmlns")).otherwise(F.concat(F.lit("xmlns:"), prefix))
+    spaced = F.regexp_replace(F.concat(F.lit(" "), attributes, F.lit(" ")), r"\s*=\s*", "=")
+    spaced = F.regexp_replace(F.regexp_replace(spaced, "'", '"'), r"\s+", " ")
+    return F.contains(spaced, F.concat(F.lit(" "), name, F.lit(f'="{NAMESPACE}"')))
 
 
 def parse_documents(docs: DataFrame) -> DataFrame:
-    """Documents with their parsed tree in ``siri`` and a ``well_formed`` flag."""
+    """Documents with their parsed tree in ``siri`` and a ``well_formed`` flag.
+
+    Text after the root element makes a document malformed. A well-formed
+    document in another namespace has none of the wanted elements.
+    """
     parsed = docs.withColumn("siri", F.from_xml(F.col("xml"), DOCUMENT_SCHEMA, XML_OPTIONS))
-    return parsed.withColumn("well_formed", F.col("siri._corrupt_record").isNull() & F.col("siri").isNotNull())
+    parsed = parsed.withColumn("well_formed", F.coalesce(
+        F.col("siri._corrupt_record").isNull() & F.col("siri").isNotNull() & F.col("xml").rlike(_END), F.lit(False)))
+    return parsed.withColumn("siri", F.when(in_namespace(F.col("xml")), F.col("siri")))
 
 
 def siri_deliveries(docs: DataFrame) -> DataFrame:
