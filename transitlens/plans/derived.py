@@ -38,6 +38,12 @@ def _files(spark: SparkSession, path: str) -> tuple:
                  .agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first())
 
 
+def forget_derived_tables() -> None:
+    """Build every derived table anew when it is next needed."""
+    with _LOCK:
+        _BUILT.clear()
+
+
 def derived_table(spark: SparkSession, folder: str, name: str, inputs: tuple[str, ...],
                   build: Callable[[], DataFrame], options: tuple = ()) -> DataFrame:
     """The table ``name`` built by ``build()`` from ``inputs`` of ``folder``, written once.
