@@ -89,7 +89,7 @@ def find_benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _toxic_lexicon(spark: SparkSession, folder: str) -> toxicity.Lexicon:
-    return toxicity.fit_lexicon(_labelled(spark, folder, "toxic", 5, 0, 2000))
+    return toxicity.fit_lexicon(_labelled(spark, folder, "toxic", 5, 0, 3000))
 
 
 def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:

@@ -85,34 +85,41 @@ def lexicon_features(text: str | None, automaton: ahocorasick.Automaton) -> tupl
     return math.log1p(100 * weight / (len(plain) + 100)), math.log1p(weight)
 
 
-def learn_entries(texts: list[str], toxic: list[int], least_rows: int = 5, least_weight: float = 2.3,
+def learn_entries(texts: list[str], toxic: list[int], least_share: float = 0.004, least_weight: float = 3.5,
                   shortest_opening: int = 5) -> tuple[dict[str, float], tuple[str, ...]]:
     """Lexicon entries and exception phrases from folded labelled texts.
 
-    An entry's weight is its smoothed log-odds of standing in a toxic text. Word
+    An entry's weight is its smoothed log-odds of standing in a toxic text. It must
+    stand in at least ``least_share`` of these, and in four. Word
     beginnings of ``shortest_opening`` letters or more are taken when several
     different words share them; an entry that a taken beginning covers is left
     out. Two-word phrases around an entry that occur in clean texts only are
     exceptions.
     """
-    seen = (Counter(), Counter())
-    forms: dict[str, set[str]] = {}
-    for text, label in zip(texts, toxic):
+    least_rows = max(4, round(least_share * toxic.count(1)))
+
+    def found_in(text: str) -> dict[str, str]:
+        """Every word and word beginning of a text, with a word that has it."""
         words = set(_WORD.findall(text))
-        found = set(words)
-        for word in words:
-            for end in range(shortest_opening, len(word)):
-                forms.setdefault(word[:end] + "*", set()).add(word)
-                found.add(word[:end] + "*")
-        seen[label].update(found)
+        return {w[:end] + "*": w for w in words for end in range(shortest_opening, len(w))} | {w: w for w in words}
+
+    seen, clean, forms = Counter(), Counter(), {}
+    for text in (t for t, label in zip(texts, toxic) if label):
+        found = found_in(text)
+        seen.update(found.keys())
+        for entry, word in found.items():
+            if entry[-1] == "*":
+                forms.setdefault(entry, set()).add(word)
+    seen = Counter({entry: n for entry, n in seen.items()
+                    if n >= least_rows and (entry[-1] != "*" or len(forms[entry]) > 2)})
+    for text in (t for t, label in zip(texts, toxic) if not label):
+        clean.update(found_in(text).keys() & seen.keys())
     totals = (toxic.count(0) + 1, toxic.count(1) + 1)
-    weights = {}
-    for entry, n in seen[1].items():
-        weight = math.log((n + 0.25) / totals[1]) - math.log((seen[0][entry] + 0.25) / totals[0])
-        if n >= least_rows and weight >= least_weight and (entry[-1] != "*" or len(forms[entry]) > 2):
-            weights[entry] = weight
+    weights = {entry: math.log((n + 0.25) / totals[1]) - math.log((clean[entry] + 0.25) / totals[0])
+               for entry, n in seen.items()}
+    weights = {entry: weight for entry, weight in weights.items() if weight >= least_weight}
     entries: dict[str, float] = {}
-    for entry in sorted(weights, key=lambda e: (-weights[e] * math.sqrt(seen[1][e]), len(e), e)):
+    for entry in sorted(weights, key=lambda e: (-weights[e] * math.sqrt(seen[e]), len(e), e)):
         plain = entry.rstrip("*")
         if not any(plain[:end] + "*" in entries for end in range(shortest_opening, len(plain) + 1)):
             entries[entry] = weights[entry]
@@ -125,7 +132,7 @@ def learn_entries(texts: list[str], toxic: list[int], least_rows: int = 5, least
 
 
 def fit_lexicon(rows: DataFrame, key: str = "doc_id", text: str = "text", label: str = "toxic",
-                rows_per_label: int = 2000) -> Lexicon:
+                rows_per_label: int = 3000) -> Lexicon:
     """Learn a lexicon from rows labelled 1 (toxic) and 0 on a hash-chosen sample of bounded size.
 
     Only the sampled texts reach the driver, whole. Two thirds of them make the
