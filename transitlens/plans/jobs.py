@@ -29,7 +29,7 @@ from transitlens.session import run_dir
 from transitlens.sources import siri as S
 from transitlens.sources.logs import log_lines
 from transitlens.sources.sinks import CSV_OPTIONS, Store, export_csv
-from transitlens.sources.tables import DataSet
+from transitlens.sources.tables import DataSet, PollBatch
 
 log = logging.getLogger(__name__)
 
@@ -41,20 +41,24 @@ def _store(spark: SparkSession, name: str, root: str | None) -> Store:
 # --- realtime ingest --------------------------------------------------------------------------
 
 
-def ingest_positions(ds: DataSet, store: Store) -> dict[str, int]:
-    """Store the pings and polls of one batch of snapshots.
+def store_polls(ds: DataSet, store: Store) -> None:
+    """Add the pings and polls of one batch of snapshots to the store.
 
     Appends stored pings to ``positions`` (partitioned by UTC day) and every
-    valid poll to ``polls`` (even when all its pings repeat), writes rejected
-    polls with their reason to ``quarantine`` and per-poll counters to
-    ``ingest_counts``. Reports that the store holds from an earlier batch are not
-    stored again, so a batch can be repeated after a failure. Returns the totals
-    of the counters.
+    valid poll to ``polls`` (even when all its pings repeat), and writes rejected
+    polls with their reason to ``quarantine``. Reports that the store holds from
+    an earlier batch are not stored again, so a batch can be repeated after a
+    failure.
     """
     stored = P.stored_positions(ds.positions, ds.polls).withColumn("day", utc_day("timestamp"))
     store.append_new("positions", stored, "identifier_hash", partition_by=["day"])
     store.append_new("polls", PL.valid_polls(ds.polls), "id")
     store.append_new("quarantine", PL.quarantine_snapshots(ds.polls, ds.positions), "poll_id")
+
+
+def ingest_positions(ds: DataSet, store: Store) -> dict[str, int]:
+    """``store_polls``, with per-poll counters in ``ingest_counts``; returns the totals of the counters."""
+    store_polls(ds, store)
     store.append_new("ingest_counts", P.ingest_counts(ds.polls, ds.positions, ds.trip_updates), "poll_id")
     totals = store.read("ingest_counts").agg(*[F.sum(c).alias(c) for c in
                                                ("pings", "stored", "repeated", "rejected")]).first()
@@ -70,6 +74,28 @@ def collect_positions(spark: SparkSession, folder: str, store_root: str | None =
     return store.read("positions").select(*P.STORED_COLUMNS)
 
 
+def append_polls(spark: SparkSession, folder: str, later_poll_ids: list[int] | None = None,
+                 store_root: str | None = None) -> DataFrame:
+    """Store the earlier polls, then the later ones; returns the stored pings with their batch.
+
+    Of the later polls only reports that the store doesn't hold yet are added,
+    even when their ids are smaller, so loading either batch again changes
+    nothing. By default the later polls are the second half by time of receipt.
+    """
+    store = _store(spark, "append_polls", store_root)
+    numbered = PL.number_polls(DataSet(spark, folder).polls)
+    if later_poll_ids is None:
+        later = F.col("poll_number") >= F.lit(numbered.count() // 2)
+    else:
+        later = F.col("id").isin([int(i) for i in later_poll_ids])
+    dealt = numbered.select(F.col("id").alias("poll_id"), F.when(later, 2).otherwise(1).alias("batch"))
+    store.replace("poll_batches", dealt)
+    dealt = store.read("poll_batches")
+    for batch in (1, 2):
+        store_polls(PollBatch(spark, folder, dealt.where(F.col("batch") == batch).select("poll_id")), store)
+    return store.read("positions").join(dealt, "poll_id").select("id", "poll_id", "batch", "trip_id", "timestamp")
+
+
 def estimate_speeds(spark: SparkSession, folder: str, store_root: str | None = None) -> DataFrame:
     """Compute the speeds table and replace the stored one."""
     store = _store(spark, "estimate_speeds", store_root)
@@ -273,6 +299,50 @@ def refresh_timetable(spark: SparkSession, folder: str, store_root: str | None =
                                dt.datetime.combine(as_of, dt.time()))
 
 
+def build_timetable_history(pings: DataFrame, stop_times: DataFrame, stops: DataFrame, versions: DataFrame,
+                            store: Store, run_time: dt.datetime | None = None) -> DataFrame:
+    """An observed timetable for each base timetable, from the pings of the time it was in force.
+
+    ``stop_times`` has the rows of every base version, named by
+    ``base_timetable_id``. A ping belongs to the version created last before it.
+    Trips are named by version and trip throughout, so one run of the delay
+    estimate serves all versions and nothing crosses from one to the next.
+    The mean, min and max timetables are stored under version ids of their own,
+    registered with their base; those of earlier runs stay. Returns the observed
+    arrivals per version and stop time, for versions with pings.
+    """
+    trip = F.concat_ws(":", "base_timetable_id", "trip_id")
+    dated = pings.withColumn("base_timetable_id", H.version_in_force("timestamp", versions)) \
+        .where("base_timetable_id is not null")
+    store.replace("dated_positions", dated.withColumn("trip_id", F.when(F.col("trip_id").isNotNull(), trip)))
+    dated = store.read("dated_positions")
+    used = dated.select("base_timetable_id").distinct()
+    named = stop_times.join(used, "base_timetable_id", "left_semi").withColumn("trip_id", trip)
+    store.replace("prepared_by_version", TT.prepare_timetable(named, stops))
+    sched = store.read("prepared_by_version")
+    delays = D.estimate_delays(dated.drop("base_timetable_id"), sched)["stop_delays"]
+    filled = D.interpolate_full(D.attach_delays_full(sched, D.delay_stats(delays))).where("dataset != 'avl_delays_only'")
+    store.replace("filled_by_version", filled)
+    filled = store.read("filled_by_version")
+
+    base = F.substring_index("trip_id", ":", 1).cast("long").alias("base_timetable_id")
+    own_trip = F.expr("substring(trip_id, instr(trip_id, ':') + 1)").alias("trip_id")
+    if not store.exists("timetable_versions"):
+        store.append("timetable_versions", versions)
+    store.replace("new_versions", H.adjusted_versions(store.read("timetable_versions"),
+                                                      used.withColumnRenamed("base_timetable_id", "id"), run_time))
+    new = store.read("new_versions")
+    published = D.publish_variants(D.adjust_timetable(filled))
+    published = published.select("variant", base, own_trip, *[c for c in TT.STOP_TIME_COLUMNS if c != "trip_id"])
+    ids = new.select(F.col("delay_calculation").alias("variant"), "base_timetable_id", F.col("id").alias("timetable_id"))
+    store.append("versioned_stop_times", published.join(ids, ["variant", "base_timetable_id"]).drop("base_timetable_id"),
+                 partition_by=["timetable_id"])
+    store.append("timetable_versions", H.history_rows(new))
+    observed = [(F.col("arrival_secs") + F.coalesce(f"{s}_delay", F.lit(0.0))).alias(f"{s}_arrival_secs")
+                for s in D.STATISTICS]
+    return filled.select(base, own_trip, "stop_sequence", "arrival_secs", "sample_size", *observed)
+
+
 AREA_DEFAULT = (350000.0, 500000.0, 150000.0, 300000.0)
 
 

@@ -95,3 +95,23 @@ class DataSet:
     @property
     def archive_files(self) -> DataFrame:
         return self.table("archive_files")
+
+
+class PollBatch(DataSet):
+    """A data set of which only some polls, with their pings and trip updates, are seen.
+
+    ``poll_ids`` has one column ``poll_id``.
+    """
+
+    POLL_KEYS = {"feed_polls": "id", "vehicle_positions": "poll_id", "trip_updates": "poll_id"}
+
+    def __init__(self, spark: SparkSession, folder: str, poll_ids: DataFrame):
+        super().__init__(spark, folder)
+        self.poll_ids = poll_ids
+
+    def table(self, name: str) -> DataFrame:
+        rows = super().table(name)
+        if name not in self.POLL_KEYS:
+            return rows
+        key = self.POLL_KEYS[name]
+        return rows.join(self.poll_ids.withColumnRenamed("poll_id", key), key, "left_semi").select(*rows.columns)
