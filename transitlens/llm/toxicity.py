@@ -90,8 +90,9 @@ def learn_entries(texts: list[str], toxic: list[int], least_share: float = 0.004
     """Lexicon entries and exception phrases from folded labelled texts.
 
     An entry's weight is its smoothed log-odds of standing in a toxic text. It must
-    stand in at least ``least_share`` of these, and in four. Word
-    beginnings of ``shortest_opening`` letters or more are taken when several
+    stand in at least ``least_share`` of these, and in four, and its neighbouring words
+    must differ as often, and in a quarter of its texts: what stands only in copies
+    of one toxic text is chance. Word beginnings of ``shortest_opening`` letters or more are taken when several
     different words share them; an entry that a taken beginning covers is left
     out. Two-word phrases around an entry that occur in clean texts only are
     exceptions.
@@ -118,6 +119,15 @@ def learn_entries(texts: list[str], toxic: list[int], least_share: float = 0.004
     weights = {entry: math.log((n + 0.25) / totals[1]) - math.log((clean[entry] + 0.25) / totals[0])
                for entry, n in seen.items()}
     weights = {entry: weight for entry, weight in weights.items() if weight >= least_weight}
+    surroundings: dict[str, set] = {entry: set() for entry in weights}
+    for text in (t for t, label in zip(texts, toxic) if label):
+        words = ["", *_WORD.findall(text), ""]
+        for before, word, after in zip(words, words[1:], words[2:]):
+            for entry in (word, *(word[:end] + "*" for end in range(shortest_opening, len(word)))):
+                if entry in surroundings:
+                    surroundings[entry].add((before, after))
+    weights = {entry: weight for entry, weight in weights.items()
+               if len(surroundings[entry]) >= max(least_rows, seen[entry] / 4)}
     entries: dict[str, float] = {}
     for entry in sorted(weights, key=lambda e: (-weights[e] * math.sqrt(seen[e]), len(e), e)):
         plain = entry.rstrip("*")
