@@ -24,3 +24,13 @@ def test_matches_numpy_with_skew_and_nulls(spark, final_limit):
         for p in probs:
             assert got[(name, p)] == pytest.approx(float(np.quantile(arr, p)), rel=1e-12, abs=1e-9)
     assert not any(g == "d" for g, _ in got)
+
+
+def test_values_of_all_magnitudes_converge(spark):
+    values = np.concatenate([10.0 ** np.linspace(-300, 300, 4001), -(10.0 ** np.linspace(-300, 300, 1000)), [0.0]])
+    df = spark.createDataFrame([("a", float(x), 1 + i % 3) for i, x in enumerate(values)], "g string, v double, n int")
+    repeated = np.repeat(values, [1 + i % 3 for i in range(len(values))])
+    found = exact_quantiles(df, "g", "v", [0.1, 0.5], bins=128, final_limit=20, weight="n").collect()
+    assert {r.p for r in found} == {0.1, 0.5}
+    for r in found:
+        assert r.quantile == pytest.approx(float(np.quantile(repeated, r.p)), rel=1e-9)

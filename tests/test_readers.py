@@ -27,6 +27,21 @@ def test_log_files_read_back_line_by_line(spark, small):
     assert got == want
 
 
+def test_long_log_files_are_numbered_across_splits(spark, tmp_path):
+    lines = {"a.log": [f"line {i} " + "x" * (i % 50) for i in range(3000)], "b.log": ["", "only", ""], "c.log": []}
+    for name, texts in lines.items():
+        (tmp_path / name).write_bytes("".join(t + "\r\n" for t in texts).encode())
+    split_size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "10000")
+    try:
+        logs = read_log_files(spark, str(tmp_path))
+        assert logs.select(F.spark_partition_id()).distinct().count() > 1
+        found = {(r.log_file.rsplit("/", 1)[-1], r.line_number, r.text) for r in logs.collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", split_size)
+    assert found == {(name, i, t) for name, texts in lines.items() for i, t in enumerate(texts, 1)}
+
+
 def test_published_feed_reads_back_through_the_timetable_reader(spark, small):
     root = tempfile.mkdtemp(prefix="publish-")
     published = jobs.publish_timetables(spark, small, store_root=root)

@@ -6,8 +6,8 @@ values. Instead the values are first reduced to per-value counts (partially
 aggregated before the shuffle, so a value repeated a billion times is one
 row), and a bracket around the wanted order statistics is narrowed:
 
-1. Each round splits every group's bracket ``[lo, hi]`` into ``bins``
-   equal-width bins and sums the counts per bin: one aggregate whose output
+1. Each round splits every group's bracket ``[lo, hi]`` into ``bins`` bins,
+   by order of magnitude in the first round and of equal width after it, and sums the counts per bin: one aggregate whose output
    has at most ``bins`` rows per group, small enough for the Spark driver.
 2. The Spark driver keeps the bins holding the wanted ranks; the bracket becomes
    the smallest and largest value actually seen in them, and the counts of
@@ -26,25 +26,31 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from transitlens.session import ensure_checkpoint_dir
 
 
+def _magnitude(x: str) -> Column:
+    """Grows with ``x``, evenly over its orders of magnitude on both sides of zero."""
+    return F.signum(x) * (F.coalesce(F.ln(F.least(F.abs(x), F.lit(1.7e308))), F.lit(0.0)) + 746)
+
+
 def exact_quantiles(values: DataFrame, group: str, value: str, probs: list[float], bins: int = 1024,
-                    final_limit: int = 50_000, max_rounds: int = 12) -> DataFrame:
+                    final_limit: int = 50_000, weight: str | None = None) -> DataFrame:
     """Exact quantiles per group: columns ``group``, ``p``, ``quantile``.
 
-    ``values`` has one row per observation; NULL and NaN values are ignored.
+    ``values`` has one row per observation, or per ``weight`` equal observations; NULL and NaN values are ignored.
     Groups without values give no row. Every wanted rank has its own bracket,
     so ranks far apart (the minimum and the maximum) narrow independently.
     """
     spark = values.sparkSession
     ensure_checkpoint_dir(spark)
-    counts = (values.select(F.col(group).cast("string").alias("g"), F.col(value).cast("double").alias("x"))
+    counts = (values.select(F.col(group).cast("string").alias("g"), F.col(value).cast("double").alias("x"),
+                            (F.lit(1) if weight is None else F.col(weight)).alias("n"))
               .filter(F.col("x").isNotNull() & ~F.isnan("x"))
-              .groupBy("g", "x").agg(F.count(F.lit(1)).alias("freq"))).cache()
+              .groupBy("g", "x").agg(F.sum("n").alias("freq"))).cache()
     try:
         sizes = {r.g: (int(r.n), r.lo, r.hi) for r in
                  counts.groupBy("g").agg(F.sum("freq").alias("n"), F.min("x").alias("lo"),
@@ -57,14 +63,12 @@ def exact_quantiles(values: DataFrame, group: str, value: str, probs: list[float
                     state[(g, k)] = (lo, hi, 0)
         done: set = set()
         schema = "g string, k long, lo double, hi double, below long"
-        for _ in range(max_rounds):
-            open_keys = [key for key in state if key not in done]
-            if not open_keys:
-                break
+        scale = _magnitude
+        while open_keys := [key for key in state if key not in done]:
             brackets = spark.createDataFrame([(*key, *state[key]) for key in open_keys], schema)
             inside = counts.join(F.broadcast(brackets), "g").filter(F.col("x").between(F.col("lo"), F.col("hi")))
-            width = F.col("hi") - F.col("lo")
-            b = F.when(width > 0, F.least(F.floor((F.col("x") - F.col("lo")) / width * bins),
+            width = scale("hi") - scale("lo")
+            b = F.when(width > 0, F.least(F.floor((scale("x") - scale("lo")) / width * bins),
                                           F.lit(bins - 1))).otherwise(F.lit(0)).cast("int")
             per_bin = (inside.groupBy("g", "k", b.alias("bin"))
                        .agg(F.sum("freq").alias("freq"), F.count(F.lit(1)).alias("distinct"),
@@ -80,11 +84,12 @@ def exact_quantiles(values: DataFrame, group: str, value: str, probs: list[float
                 start = state[key][2]
                 for _, freq, _, lo, hi in rows:
                     if start <= key[1] < start + freq:
+                        if scale is F.col and state[key][:2] == (lo, hi):  # as narrow as it gets
+                            done.add(key)
                         state[key] = (lo, hi, start)
                         break
                     start += freq
-        if len(done) < len(state):
-            raise RuntimeError("quantile search did not converge")
+            scale = F.col
         brackets = spark.createDataFrame([(*key, *state[key]) for key in state], schema)
         cand = counts.join(F.broadcast(brackets), "g").filter(F.col("x").between(F.col("lo"), F.col("hi")))
         w = Window.partitionBy("g", "k").orderBy("x").rowsBetween(Window.unboundedPreceding, 0)

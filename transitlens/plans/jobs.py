@@ -27,6 +27,7 @@ from transitlens.plans.observed import delay_tables
 from transitlens.plans.observed import stored as stored_pings
 from transitlens.session import run_dir
 from transitlens.sources import siri as S
+from transitlens.sources.gtfs import read_timetable_archives
 from transitlens.sources.logs import log_lines
 from transitlens.sources.sinks import CSV_OPTIONS, Store, export_csv
 from transitlens.sources.tables import DataSet, PollBatch
@@ -122,7 +123,7 @@ def run_delay_chain(ds: DataSet, store: Store, **options) -> dict[str, DataFrame
     ``positions`` (by UTC day) without the flagged pings, ``speeds`` (by day)
     and ``stop_delays``.
     """
-    t = delay_tables(ds.spark, ds.folder, store=store, **options)
+    t = delay_tables(ds.spark, ds.folder, store=store, timetable_folder=ds.timetable_folder, **options)
     return {"positions": t["clean_positions"], "prepared": t["prepared"], "rejected": t["rejected"],
             "speeds": t["speeds"], "stop_delays": t["stop_delays"]}
 
@@ -277,11 +278,15 @@ def register_adjusted_timetables(spark: SparkSession, folder: str, store_root: s
 
 
 def refresh_timetable(spark: SparkSession, folder: str, store_root: str | None = None,
-                      as_of: dt.date = dt.date(2024, 3, 11), max_age_days: int = 7) -> DataFrame:
+                      as_of: dt.date = dt.date(2024, 3, 11), max_age_days: int = 7,
+                      archive_root: str | None = None) -> DataFrame:
     """Periodic run: newest base timetable and a recent capture, build, register three versions.
 
     The capture is the newest file named by date within ``max_age_days``;
     when none qualifies there is nothing to build and no version is added.
+    With ``archive_root``, both are read from below it: the timetable from its
+    zip archive and the capture from the folder of poll and ping tables that has
+    its name without the suffix. Without, ``folder`` holds their tables itself.
     The published tables are stored under the new version ids.
     """
     ds = DataSet(spark, folder)
@@ -294,7 +299,13 @@ def refresh_timetable(spark: SparkSession, folder: str, store_root: str | None =
                                          "feed_update_time timestamp, created_date timestamp, id long, "
                                          "timetable_path string")
     log.info("refreshing timetable %s with capture %s", base["timetable_path"], capture["path"])
-    published, _ = run_observed_timetable(ds, store)
+    chosen = ds
+    if archive_root is not None:
+        feed = read_timetable_archives(spark, f"{archive_root}/{base['timetable_path']}")
+        for name in ("stops", "stop_times"):
+            store.replace(f"base_timetable/gtfs_{name}.parquet", feed[name].drop("archive"))
+        chosen = DataSet(spark, f"{archive_root}/{capture['path'].rsplit('.', 1)[0]}", store.path("base_timetable"))
+    published, _ = run_observed_timetable(chosen, store)
     return _register_published(store, ds.timetable_versions, published, base["id"],
                                dt.datetime.combine(as_of, dt.time()))
 
@@ -415,7 +426,7 @@ def feed_quality_report(spark: SparkSession, folder: str, store_root: str | None
         "rolling_poll_counts": Q.rolling_poll_counts(totals, bands),
         "age_histogram": Q.age_histogram(stored),
         "profile_positions": Q.profile_positions(stored),
-        "profile_polls": Q.profile(ds.polls, "all"),
+        "profile_polls": Q.profile(ds.polls, {"all": F.lit(True)}),
         "cumulative_rows": Q.cumulative_rows(cycles),
         "flag_slow_cycles": Q.flag_slow_cycles(cycles),
         "cycle_time_stats": Q.cycle_time_stats(cycles),

@@ -41,15 +41,21 @@ REALTIME_AND_SCHEDULE = ("vehicle_positions", "feed_polls", "gtfs_stop_times", "
 
 
 def delay_tables(spark: SparkSession, folder: str, midnight: str = "stopped_overrides", pick: str = "latest",
-                 store: Store | None = None, **limits: float) -> dict[str, DataFrame]:
+                 store: Store | None = None, timetable_folder: str | None = None,
+                 **limits: float) -> dict[str, DataFrame]:
     """All tables of the two-pass delay estimate for ``folder``.
 
+    With a ``store``, the timetable may come from ``timetable_folder``.
+
     Each pass runs once and each table is written once: into ``store`` when one
     is given, replacing what it held, else into the session's shared folder, for
     later jobs with the same options. The first pass is a lazy view, which costs
     nothing unless it is read.
     """
-    pings, sched = stored(spark, folder), prepared(spark, folder)
+    if store is None and timetable_folder not in (None, folder):
+        raise ValueError("a timetable from another folder needs a store")
+    planned = prepared(spark, timetable_folder or folder)
+    pings, sched = stored(spark, folder), planned
     options = (midnight, pick, tuple(sorted(limits.items())))
 
     def keep(name: str, build: Callable[[], DataFrame], by_day: bool = False) -> DataFrame:
@@ -61,7 +67,7 @@ def delay_tables(spark: SparkSession, folder: str, midnight: str = "stopped_over
         return store.read(name).select(*table.columns)
 
     if store is not None:
-        sched = keep("prepared_stop_times", lambda: prepared(spark, folder))
+        sched = keep("prepared_stop_times", lambda: planned)
     rejected = keep("rejected_positions", lambda: D.estimate_delays(pings, sched, midnight=midnight, pick=pick,
                                                                     **limits)["rejected"])
     cleaned = pings.join(rejected.select(F.col("position_id").alias("id")), "id", "left_anti").select(*pings.columns)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from transitlens.operators import polls as PL
 from transitlens.operators import quality as Q
@@ -55,7 +56,7 @@ def approx_profile_positions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def profile_polls(spark: SparkSession, folder: str) -> DataFrame:
-    return Q.profile(DataSet(spark, folder).polls, "all")
+    return Q.profile(DataSet(spark, folder).polls, {"all": F.lit(True)})
 
 
 def log_lines(spark: SparkSession, folder: str) -> DataFrame:

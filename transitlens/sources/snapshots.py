@@ -181,15 +181,28 @@ def read_snapshot_files(spark: SparkSession, path: str) -> DataFrame:
 # Columns of Spark's binaryFile source, stated for streams, which need their schema up front.
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 
-POSITION_ID_BITS = 20  # entity positions per snapshot are below 2**20
+FILE_BITS = 31  # lower bits of an id, which tell files and entities of one second apart
 
 
 def _poll_id() -> F.Column:
-    """The header's epoch seconds; files without a header time get a negative 31-bit hash of their path.
+    """An id from the header's second (upper bits) and a hash of the file's path (lower bits).
 
-    Both stay below 2**31 in magnitude, so ``poll id * 2**20 + position`` fits a long.
+    Ids follow the header time, and files of one second, from one feed or
+    several, have ids of their own. Without a header time the time of the file counts.
     """
-    return F.coalesce(F.col("header.timestamp"), -(F.pmod(F.xxhash64("path"), F.lit(1 << 31)) + 1))
+    second = F.coalesce("header.timestamp", F.floor(F.col("received_ms") / 1000), F.lit(0)).cast("long")
+    return F.shiftleft(second, FILE_BITS) + F.pmod(F.xxhash64("path"), F.lit(1 << FILE_BITS))
+
+
+def _entity_id() -> F.Column:
+    """An id from the poll's id and the entity's position, counted on from the path's hash.
+
+    Entities of one file never share an id. Two files of the same second would
+    only do so if their hashes lay closer together than a file has entities.
+    """
+    low = F.lit((1 << FILE_BITS) - 1)
+    place = (F.col("poll_id").bitwiseAND(low) + F.col("e.position")).bitwiseAND(low)
+    return F.shiftleft(F.shiftright("poll_id", FILE_BITS), FILE_BITS) + place
 
 
 def snapshot_polls(snapshots: DataFrame, feed_name: str = "feed") -> DataFrame:
@@ -205,15 +218,15 @@ def snapshot_polls(snapshots: DataFrame, feed_name: str = "feed") -> DataFrame:
 def snapshot_positions(snapshots: DataFrame, extra: list | None = None) -> DataFrame:
     """One row per vehicle entity, in the layout of the stored vehicle-position table.
 
-    The ping id is the poll id times 2**20 plus the entity's position in its
-    snapshot, so it is stable when the files are decoded again. ``extra``
+    Ids come from the header time, the file and the entity's position in it, so
+    they are the same when the files are decoded again. ``extra``
     adds columns computed from the exploded entity ``e``.
     """
     ents = snapshots.filter(F.col("error").isNull()).select(_poll_id().alias("poll_id"),
                                                              F.explode("entities").alias("e"))
     v = F.col("e.vehicle")
     return ents.filter(v.isNotNull()).select(
-        (F.col("poll_id") * (1 << POSITION_ID_BITS) + F.col("e.position")).alias("id"), "poll_id",
+        _entity_id().alias("id"), "poll_id",
         F.col("e.id").alias("entity_id"),
         *[v["trip"][c].alias(c) for c in ("trip_id", "route_id", "direction_id", "start_time", "start_date",
                                            "schedule_relationship")],
@@ -261,7 +274,7 @@ def snapshot_trip_updates(snapshots: DataFrame) -> DataFrame:
                                                     u["departure"]["uncertainty"].alias("uncertainty")))
         .alias("departure")))
     return ents.filter(t.isNotNull()).select(
-        (F.col("poll_id") * (1 << POSITION_ID_BITS) + F.col("e.position")).alias("update_id"), "poll_id",
+        _entity_id().alias("update_id"), "poll_id",
         F.col("e.id").alias("entity_id"), t["trip"].alias("trip"),
         F.when(t["vehicle"].isNotNull(), F.struct(t["vehicle"]["id"].alias("id"), t["vehicle"]["label"].alias("label"),
                                                   t["vehicle"]["license_plate"].alias("license_plate")))

@@ -51,14 +51,15 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 class DataSet:
-    """Lazy access to the tables of one data set folder."""
+    """Lazy access to the tables of one data set folder; the timetable may lie in a folder of its own."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, timetable_folder: str | None = None):
         self.spark = spark
         self.folder = folder
+        self.timetable_folder = timetable_folder or folder
 
     def table(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.folder, name)
+        return read_table(self.spark, self.timetable_folder if name in TIMETABLE else self.folder, name)
 
     @property
     def polls(self) -> DataFrame:
