@@ -4,6 +4,9 @@ Texts are brought to a template: numbers, units and names become typed
 placeholders. Windows of template words are joined by hash. Where windows match,
 what stands in their placeholders must correspond one to one: a question asked
 with other values replaces each value by the same one throughout.
+
+Names are told by their capital, which texts in capitals, in lower case or in
+title case don't show. So every text also has a template that keeps names as words.
 """
 
 from __future__ import annotations
@@ -33,58 +36,67 @@ _CHUNK = 1 << 22
 
 
 class _Templates(dict):
-    """Maps a token to the hash of its template word, and remembers it."""
+    """Maps a token to the hash of its template word, and remembers it; ``names`` tells whether names are replaced."""
+
+    def __init__(self, names: bool):
+        super().__init__()
+        self.names = names
 
     def __missing__(self, token: str) -> int:
         if len(self) > 500_000:
             self.clear()
-        kind = placeholder(token)
+        kind = placeholder(token, self.names)
         self[token] = value = xxhash.xxh64_intdigest(kind or _WORD.search(token)[0].lower())
         return value
 
 
-def placeholder(token: str) -> str | None:
-    """<number>, <quantity> or <name> when the token is one, else None.
+def placeholder(token: str, names: bool = True) -> str | None:
+    """<number>, <quantity> or, with ``names``, <name> when the token is one, else None.
 
     A name is a capitalised word that doesn't begin a sentence.
     """
     if token[0].isdigit():
         return "<number>" if _NUMBER.fullmatch(token) else "<quantity>"
-    return "<name>" if token[0].isupper() and not token.isupper() else None
+    return "<name>" if names and token[0].isupper() and not token.isupper() else None
 
 
-def template_windows(text: str | None, window: int, templates: dict) -> tuple[list[str], np.ndarray]:
-    """The tokens of a whole text and the hash of each window of ``window`` template words."""
-    tokens = _TOKEN.findall(text or "")
+def window_hashes(tokens: list[str], window: int, templates: dict) -> np.ndarray:
+    """The hash of each window of ``window`` template words."""
     if len(tokens) < window:
-        return tokens, np.zeros(0, dtype=np.uint64)
+        return np.zeros(0, dtype=np.uint64)
     codes = np.fromiter(map(templates.__getitem__, tokens), dtype=np.uint64, count=len(tokens))
     n = len(codes) - window + 1
     hashes = np.zeros(n, dtype=np.uint64)
     for i in range(window):
         hashes = hashes * np.uint64(0x9E3779B97F4A7C15) + codes[i:i + n]
-    return tokens, hashes ^ (hashes >> np.uint64(29))
+    return hashes ^ (hashes >> np.uint64(29))
 
 
-def _slots(tokens: list[str], at: int, window: int) -> list[str]:
+def _slots(tokens: list[str], names: bool) -> list[str]:
     """What stands in the placeholders of a window, lower-cased."""
-    return [t.lower() for t in tokens[at:at + window] if placeholder(t)]
+    return [t.lower() for t in tokens if placeholder(t, names)]
 
 
 def _window_rows(table: DataFrame, window: int, bitmap=None, bits: int = 0) -> DataFrame:
-    """(id, place, hash, slots) of the windows of every text, or of those that ``bitmap`` may hold."""
+    """(id, place, hash, slots) of the windows of every text, or of those that ``bitmap`` may hold.
+
+    A window with names has two rows, one for each template.
+    """
     def windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        templates = _Templates()
+        with_names, as_words = _Templates(names=True), _Templates(names=False)
         for batch in batches:
             found = []
             for id_, text in zip(batch["id"], batch["text"]):
-                tokens, hashes = template_windows(text, window, templates)
-                places = range(len(hashes))
-                if bitmap is not None:
-                    at = hashes & np.uint64((1 << bits) - 1)
-                    places = np.flatnonzero(bitmap.value[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1)
-                signed = hashes.view(np.int64)
-                found += [(id_, int(i), int(signed[i]), _slots(tokens, i, window)) for i in places]
+                tokens = _TOKEN.findall(text or "")
+                named, plain = (window_hashes(tokens, window, t) for t in (with_names, as_words))
+                for names, hashes, wanted in ((True, named, None), (False, plain, plain != named)):
+                    if bitmap is not None:
+                        at = hashes & np.uint64((1 << bits) - 1)
+                        held = bitmap.value[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1
+                        wanted = held if wanted is None else held & wanted
+                    places = range(len(hashes)) if wanted is None else np.flatnonzero(wanted)
+                    signed = hashes.view(np.int64)
+                    found += [(id_, int(i), int(signed[i]), _slots(tokens[i:i + window], names)) for i in places]
             yield pd.DataFrame(found, columns=["id", "place", "hash", "slots"])
 
     id_type = dict(table.dtypes)["id"]
