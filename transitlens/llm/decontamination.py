@@ -2,8 +2,8 @@
 
 Texts are brought to a template: numbers, units and names become typed
 placeholders. Windows of template words are joined by hash. Where windows match,
-what stands in their placeholders must correspond one to one: a question asked
-with other values replaces each value by the same one throughout.
+names must correspond one to one: a question asked about others replaces each name
+by the same one throughout. Numbers are free, as two of them may well coincide.
 
 Names are told by their capital, which texts in capitals, in lower case or in
 title case don't show. So every text also has a template that keeps names as words.
@@ -12,6 +12,7 @@ title case don't show. So every text also has a template that keeps names as wor
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -113,14 +114,32 @@ def _bitmap(hashes: DataFrame, bits: int) -> np.ndarray:
     return bitmap.view(np.uint8)
 
 
+def _agreeing_windows(windows: list[tuple[int, list[tuple[str, str]]]]) -> tuple[list[int], bool]:
+    """The item places of an occurrence's windows whose names agree, and whether any value in them differs.
+
+    ``windows`` has the place and the pairs of values of each. Each name of the item
+    has the partner that most windows give it, and no two names share one.
+    """
+    votes = Counter(pair for _, pairs in windows for pair in set(pairs) if not pair[0][0].isdigit())
+    partners, taken = {}, set()
+    for (name, partner), _ in sorted(votes.items(), key=lambda vote: (-vote[1], vote[0])):
+        if name not in partners and partner not in taken:
+            partners[name] = partner
+            taken.add(partner)
+    agreeing = [(place, pairs) for place, pairs in windows
+                if all(name[0].isdigit() or partners.get(name) == partner for name, partner in pairs)]
+    return [place for place, _ in agreeing], any(a != b for _, pairs in agreeing for a, b in pairs)
+
+
 def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text",
                          item: str = "item_id", item_text: str = "text", window: int = 8, least_share: float = 0.5,
                          bitmap_bits: int = 24) -> DataFrame:
     """(key, item, matched_windows, item_windows, reworded) for documents that hold benchmark items.
 
     A document holds an item when at least ``least_share`` of the item's template
-    windows stand in it in the item's order of places, with values that correspond
-    one to one; ``reworded`` tells that some value differs. Documents without any
+    windows stand in it in the item's order of places, not counting those whose names
+    disagree with most others; ``reworded`` tells that some value differs. Windows
+    without any word, as in rows of numbers, must have the same values. Documents without any
     item have no row. NULL texts, and items of fewer words than a window, which
     can't be told from chance, match nothing; an item that stands in a document
     more than once counts once, and repeated rows of either table count once.
@@ -135,17 +154,16 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, key: str = "doc_
     places = _window_rows(docs.select(F.col(key).alias("id"), F.col(text).alias("text")), window, bitmap, bitmap_bits)
     hits = (places.join(items.select("hash", F.col("id").alias("item"), F.col("place").alias("item_place"),
                                      F.col("slots").alias("item_slots")), "hash")
+            .where((F.size("slots") < window) | (F.col("slots") == F.col("item_slots")))
             .withColumn("shift", F.col("place") - F.col("item_place")))
-    # One occurrence of an item in a document has one shift. Its values correspond
-    # when none has two partners, in either direction.
-    pairs = F.array_distinct(F.flatten(F.collect_set(F.arrays_zip("item_slots", "slots"))))
+    # One occurrence of an item in a document has one shift.
+    agreeing = F.udf(_agreeing_windows, "places array<long>, reworded boolean", useArrow=False)
     found = (hits.groupBy("id", "item", "shift")
-             .agg(F.collect_set("item_place").alias("places"), pairs.alias("values"))
-             .where((F.size("values") == F.size(F.array_distinct(F.col("values.item_slots"))))
-                    & (F.size("values") == F.size(F.array_distinct(F.col("values.slots"))))))
+             .agg(F.collect_set(F.struct("item_place", F.arrays_zip("item_slots", "slots"))).alias("windows"))
+             .select("id", "item", agreeing("windows").alias("found")))
     matched = (found.groupBy("id", "item")
-               .agg(F.size(F.array_distinct(F.flatten(F.collect_list("places")))).cast("long").alias("matched_windows"),
-                    F.min(F.exists("values", lambda v: v["item_slots"] != v["slots"])).alias("reworded")))
+               .agg(F.size(F.array_distinct(F.flatten(F.collect_list("found.places")))).cast("long").alias("matched_windows"),
+                    F.min("found.reworded").alias("reworded")))
     sizes = items.groupBy(F.col("id").alias("item")).agg(F.count_distinct("place").alias("item_windows"))
     return (matched.join(sizes, "item").where(F.col("matched_windows") >= F.col("item_windows") * least_share)
             .select(F.col("id").alias(key), F.col("item").alias(item), "matched_windows", "item_windows", "reworded"))
