@@ -68,3 +68,19 @@ def fit_logistic(features: np.ndarray, labels: np.ndarray, ridge: float = 1e-3)
 
 def sigmoid(z: np.ndarray) -> np.ndarray:
     return 1.0 / (1.0 + np.exp(-np.clip(z, -35, 35)))
+
+
+def weighted_lookup(rows: DataFrame, table: DataFrame, key: str, weight: str, parts: int = 2048) -> DataFrame:
+    """Left join of ``rows`` to ``table`` on ``key``, even when a few keys hold most rows.
+
+    ``table`` has one row per key; its non-negative ``weight`` is at least in
+    proportion to the key's number of rows. Keys with more than one part in
+    ``parts`` of the total weight, fewer than ``parts`` by arithmetic, are
+    broadcast; the others are joined by shuffle, where none is large. ``rows``
+    is read twice, so it should be a written table. ``weight`` is not returned.
+    """
+    total = table.agg(F.sum(F.col(weight).cast("decimal(38,0)"))).first()[0] or 0
+    heavy = F.col(weight).cast("decimal(38,0)") * parts > F.lit(total).cast("decimal(38,0)")
+    few = F.broadcast(table.where(heavy).drop(weight))
+    many = table.where(~heavy).drop(weight)
+    return rows.join(few, key).unionByName(rows.join(few.select(key), key, "left_anti").join(many, key, "left"))
