@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from transitlens.llm import common, decontamination, embeddings, language, mixing, pages, quality, secrets, shards
-from transitlens.llm import simhash, toxicity
+from transitlens.llm import common, decontamination, embeddings, language, mixing, pages, personal, phrases, quality
+from transitlens.llm import secrets, shards, simhash, toxicity
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -61,16 +61,28 @@ def score_quality(spark: SparkSession, folder: str) -> DataFrame:
 def scan_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Secrets in every document: those in known formats, their digest, and random strings besides.
 
-    The character models learn from about 20,000 documents chosen by hash.
+    The character models learn from the strings of all documents.
     """
     docs = _table(spark, folder, "documents").select("doc_id", "text")
-    share = min(1.0, 20_000 / max(1, docs.count()))
-    samples = secrets.labelled_strings(docs.where(common.spread("doc_id") < int(share * common.SPREAD)))
-    found = secrets.find_secrets(docs, samples)
+    found = secrets.find_secrets(docs, secrets.labelled_strings(docs))
     return found.select("doc_id", "n_assign", "n_access", "n_hex",
                         F.sha2("format_spans", 256).alias("base_sha256"), "spans", "n_random")
 
 
+def find_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document: counts and digest of the plain formats, and places of all kinds."""
+    found = personal.find_personal_data(_table(spark, folder, "documents"))
+    formats, everything = personal.span_list(personal.FORMATS), personal.span_list(personal.FORMATS + personal.OTHERS)
+    return found.select("doc_id", *[F.size(kind.name).cast("long").alias(f"n_{kind.name}") for kind in personal.FORMATS],
+                        F.sha2(formats, 256).alias("base_sha256"), everything.alias("spans"))
+
+
+def mine_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 best phrases of two or three words in each language of the documents."""
+    found = phrases.top_phrases(phrases.collocations(_table(spark, folder, "documents")), 2000)
+    return found.select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
+
+
 def extract_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Main text of every web page."""
     return pages.extract_main_text(_table(spark, folder, "pages"))

@@ -9,10 +9,13 @@ Everything on the way runs as Spark SQL expressions.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from transitlens.llm.spans import apart, bound, matches
+
 #: Kind, pattern, the group whose length counts and its least length, in the order in which kinds are listed.
 FORMATS = (
     ("assign", r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 1, 8),
@@ -23,42 +26,24 @@ FORMATS = (
 CANDIDATE = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}"
 _FIRST, _LAST = ord("+"), ord("z")
 _CODES = _LAST - _FIRST + 1
-_SPAN = "array<struct<start:int,end:int,kind:int>>"
-
-
-def _spans(text: Column, kind: int, pattern: str, group: int, least: int) -> Column:
-    """Spans of all matches whose ``group`` has ``least`` characters, in code points, the end exclusive.
-
-    The text between the matches, from ``split``, gives their positions.
-    """
-    found, gaps = F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.split(text, pattern, -1)
-    counted = F.regexp_extract_all(text, F.lit(pattern), F.lit(group))
-    lengths = F.transform(found, lambda m, i: F.struct(
-        F.length(F.element_at(gaps, i + 1)).alias("gap"), F.length(m).alias("size"),
-        F.length(F.element_at(counted, i + 1)).alias("counted")))
-    walked = F.aggregate(
-        lengths, F.struct(F.lit(0).alias("at"), F.array().cast(_SPAN).alias("spans")),
-        lambda acc, m: F.struct(
-            (acc["at"] + m["gap"] + m["size"]).alias("at"),
-            F.when(m["counted"] >= least, F.array_append(acc["spans"], F.struct(
-                (acc["at"] + m["gap"]).alias("start"), (acc["at"] + m["gap"] + m["size"]).alias("end"),
-                F.lit(kind).alias("kind")))).otherwise(acc["spans"]).alias("spans")))
-    return F.when(text.rlike(pattern), walked["spans"]).otherwise(F.array().cast(_SPAN))
+_SPAN = "array<struct<start:int,end:int,value:string,score:double>>"
 
 
 def _ratio_table(samples: DataFrame) -> list[float]:
     """Log-likelihood ratio of every pair of neighbouring characters, random over ordinary.
 
-    ``samples`` has ``value`` and ``random`` (boolean). Pairs are counted by
-    Spark; the table's size is fixed by the alphabet.
+    ``samples`` has ``value`` and ``random`` (boolean). Each distinct string is
+    taken apart once and weighs as often as it occurs; the table's size is fixed by
+    the alphabet.
     """
+    samples = samples.groupBy("random", "value").agg(F.count("*").alias("n"))
     code = F.transform(F.split("value", ""), lambda c: F.ascii(c) - _FIRST)
-    pairs = (samples.select("random", code.alias("c"))
-             .select("random", F.explode(F.zip_with(F.slice("c", F.lit(1), F.greatest(F.size("c") - 1, F.lit(0))),
+    pairs = (samples.select("random", "n", code.alias("c"))
+             .select("random", "n", F.explode(F.zip_with(F.slice("c", F.lit(1), F.greatest(F.size("c") - 1, F.lit(0))),
                                                     F.slice("c", F.lit(2), F.greatest(F.size("c") - 1, F.lit(0))),
                                                     lambda a, b: F.struct(a.alias("a"), b.alias("b")))).alias("p"))
              .where(f"p.a between 0 and {_CODES - 1} and p.b between 0 and {_CODES - 1}")
-             .groupBy("random", "p.a", "p.b").count().collect())
+             .groupBy("random", "p.a", "p.b").agg(F.sum("n")).collect())
     counts = {True: {}, False: {}}
     totals = {True: {}, False: {}}
     for random, a, b, n in pairs:
@@ -89,27 +74,31 @@ def labelled_strings(docs: DataFrame, text: str = "text") -> DataFrame:
                                           label(words, False))).alias("s")).select("s.*")
 
 
-def _random_spans(text: Column, table: list[float], least_ratio: float) -> Column:
-    """Spans of candidate strings whose log-likelihood ratio is at least ``least_ratio``."""
-    kind = len(FORMATS)
+def _likely_random(table: list[float], least_ratio: float) -> Callable[[Column, Column], Column]:
+    """Judges a string by its log-likelihood ratio, summed over neighbouring characters."""
     ratios = F.split(F.lit(",".join(f"{v:.4f}" for v in table)), ",").cast("array<double>")
-    spans = _spans(text, kind, CANDIDATE, 0, 1)
 
-    def ratio(span: Column) -> Column:
-        codes = F.transform(F.split(F.substring(text, span["start"] + 1, span["end"] - span["start"]), ""),
-                            lambda c: F.ascii(c) - _FIRST)
-        rest = F.size(codes) - 1
-        steps = F.zip_with(F.slice(codes, F.lit(1), rest), F.slice(codes, F.lit(2), rest),
-                           lambda a, b: F.get(ratios, a * _CODES + b))
-        return F.aggregate(steps, F.lit(0.0), lambda total, step: total + F.coalesce(step, F.lit(0.0)))
+    def judge(value: Column, _before: Column) -> Column:
+        codes = F.transform(F.split(value, ""), lambda c: F.ascii(c) - _FIRST)
+        steps = bound(codes, lambda c: F.zip_with(F.slice(c, F.lit(1), F.size(c) - 1), F.slice(c, F.lit(2), F.size(c) - 1),
+                                                  lambda a, b: F.get(ratios, a * _CODES + b)))
+        ratio = F.aggregate(steps, F.lit(0.0), lambda total, step: total + F.coalesce(step, F.lit(0.0)))
+        return bound(ratio, lambda r: F.when(r >= least_ratio, r))
+
+    return judge
+
+
+def _at_least(length: int) -> Callable[[Column, Column], Column]:
+    return lambda value, _before: F.when(F.length(value) >= length, 1.0)
 
-    return F.filter(spans, lambda s: ratio(s) >= least_ratio)
 
+def _joined(kinds: list[str]) -> Column:
+    """kind:start:end of all spans by start and then in the order of ``kinds``, comma-joined."""
+    def tagged(order: int) -> Column:
+        return F.transform(F.col(kinds[order]), lambda s: F.struct(s["start"], F.lit(order).alias("order"), F.concat_ws(
+            ":", F.lit(kinds[order]), s["start"].cast("string"), s["end"].cast("string")).alias("written")))
 
-def _joined(spans: Column, names: list[str]) -> Column:
-    name = F.array(*map(F.lit, names))
-    return F.array_join(F.transform(F.array_sort(spans), lambda s: F.concat_ws(
-        ":", F.element_at(name, s["kind"] + 1), s["start"].cast("string"), s["end"].cast("string"))), ",")
+    return F.array_join(F.transform(F.array_sort(F.concat(*map(tagged, range(len(kinds))))), lambda s: s["written"]), ",")
 
 
 def find_secrets(docs: DataFrame, samples: DataFrame, key: str = "doc_id", text: str = "text",
@@ -122,15 +111,15 @@ def find_secrets(docs: DataFrame, samples: DataFrame, key: str = "doc_id", text:
     ``samples``, find at least exp(``least_ratio``) times likelier to be random
     than ordinary, unless they overlap a known format. NULL counts as empty.
     """
-    table = _ratio_table(samples)
-    names = [kind for kind, *_ in FORMATS] + ["random"]
-    rows = docs.select(F.col(key).alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-    rows = rows.select("id", *[_spans(F.col("text"), i, pattern, group, least).alias(kind)
-                               for i, (kind, pattern, group, least) in enumerate(FORMATS)],
-                       _random_spans(F.col("text"), table, least_ratio).alias("random"))
-    known = F.concat(*[F.col(kind) for kind, *_ in FORMATS])
-    apart = F.filter("random", lambda r: ~F.exists(known, lambda k: (k["start"] < r["end"]) & (r["start"] < k["end"])))
-    return rows.withColumn("apart", apart).select(
-        F.col("id").alias(key), *[F.size(kind).cast("long").alias(f"n_{kind}") for kind, *_ in FORMATS],
-        F.size("apart").cast("long").alias("n_random"), _joined(known, names).alias("format_spans"),
-        _joined(F.concat(known, "apart"), names).alias("spans"))
+    judge = _likely_random(_ratio_table(samples), least_ratio)
+    kinds = [kind for kind, *_ in FORMATS]
+    content = F.coalesce(F.col("text"), F.lit(""))
+    none = F.array().cast(_SPAN)
+    rows = (docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
+            .select("id", *[F.coalesce(matches(content, pattern, _at_least(least), group), none).alias(kind)
+                            for kind, pattern, group, least in FORMATS],
+                    F.coalesce(matches(content, CANDIDATE, judge), none).alias("random")))
+    rows = rows.withColumn("random", apart(F.col("random"), F.concat(*kinds)))
+    return rows.select(
+        F.col("id").alias(key), *[F.size(kind).cast("long").alias(f"n_{kind}") for kind in [*kinds, "random"]],
+        _joined(kinds).alias("format_spans"), _joined([*kinds, "random"]).alias("spans"))
