@@ -29,9 +29,10 @@ _STOPS = r"[.,;:!?\x0A-\x0D]"
 #: States of a word or phrase that has no number: rare for certain, perhaps frequent, interrupted by a stop.
 _RARE, _UNKNOWN, _BROKEN = -1, -2, -3
 _TILE = 512
-_SLICE_BYTES = 8 << 20
-_PENDING = 4 << 20
-_COUNTS = "lang string, phrase string, n long"
+_SLICE_BYTES = 4 << 20
+_PENDING = 2 << 20
+_ROWS = 1 << 16
+_COUNTS = "lang string, code long, phrase string, n long"
 
 
 def words_of(texts: pa.Array) -> pa.Array:
@@ -127,9 +128,13 @@ def _slices(batch: pa.RecordBatch) -> Iterator[tuple[str, pa.Array]]:
             yield lang, texts.slice(start, end - start)
 
 
-def _rows(lang: str, phrases: pa.Array, counts: pa.Array) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.repeat(pa.scalar(lang), len(phrases)), phrases.cast(pa.string()),
-                                       counts.cast(pa.int64())], ["lang", "phrase", "n"])
+def _batches(lang: str, n: pa.Array, phrase: pa.Array | None = None, code: pa.Array | None = None) -> Iterator[pa.RecordBatch]:
+    """Counts of phrases, given by their text or by their code, in batches of bounded size."""
+    columns = [pa.repeat(pa.scalar(lang), len(n)), pa.nulls(len(n), pa.int64()) if code is None else code,
+               pa.nulls(len(n), pa.string()) if phrase is None else phrase.cast(pa.string()), n.cast(pa.int64())]
+    rows = pa.RecordBatch.from_arrays(columns, ["lang", "code", "phrase", "n"])
+    for start in range(0, len(n), _ROWS):
+        yield rows.slice(start, _ROWS)
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -137,7 +142,21 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, texts in _slices(batch):
             counts = words_of(texts).value_counts()
             counts = counts.filter(pc.not_equal(counts.field("values"), _STOP))
-            yield _rows(lang, counts.field("values"), counts.field("counts"))
+            yield from _batches(lang, counts.field("counts"), phrase=counts.field("values"))
+
+
+def _speller(vocabularies: dict[str, Vocabulary], length: int):
+    """Puts the text of phrases in place of their codes."""
+
+    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for lang in pc.unique(batch.column("lang")).to_pylist():
+                rows = batch.filter(pc.and_(pc.equal(batch.column("lang"), lang), pc.is_valid(batch.column("code"))))
+                yield from _batches(lang, rows.column("n"), phrase=vocabularies[lang].spell(
+                    rows.column("code").to_numpy(), length))
+            yield batch.filter(pc.is_null(batch.column("code")))
+
+    return spell
 
 
 def _phrase_counter(vocabularies: dict[str, Vocabulary], length: int):
@@ -146,11 +165,11 @@ def _phrase_counter(vocabularies: dict[str, Vocabulary], length: int):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pending: dict[str, list[tuple[np.ndarray, np.ndarray]]] = {}
 
-        def counted(lang: str) -> pa.RecordBatch:
-            known = vocabularies[lang]
-            openings, lasts = (np.concatenate(side) for side in zip(*pending.pop(lang)))
-            codes, counts = count_codes(openings, lasts, len(known.words))
-            return _rows(lang, known.spell(codes, length), pa.array(counts))
+        def counted() -> Iterator[pa.RecordBatch]:
+            for lang in list(pending):
+                openings, lasts = (np.concatenate(side) for side in zip(*pending.pop(lang)))
+                codes, counts = count_codes(openings, lasts, len(vocabularies[lang].words))
+                yield from _batches(lang, pa.array(counts), code=pa.array(codes))
 
         for batch in batches:
             for lang, texts in _slices(batch):
@@ -164,15 +183,14 @@ def _phrase_counter(vocabularies: dict[str, Vocabulary], length: int):
                 both = (openings >= 0) & (lasts >= 0)
                 pending.setdefault(lang, []).append((openings[both], lasts[both]))
                 if sum(len(o) for parts in pending.values() for o, _ in parts) >= _PENDING:
-                    yield from [counted(x) for x in list(pending)]
+                    yield from counted()
                 loose = np.flatnonzero(known.combine(openings, lasts) == _UNKNOWN)
                 loose = loose[~both[loose]]
                 if len(loose):
                     spelled = [words.dictionary.take(words.indices.take(pa.array(loose + i))) for i in range(length)]
                     counts = pc.binary_join_element_wise(*spelled, " ").value_counts()
-                    yield _rows(lang, counts.field("values"), counts.field("counts"))
-        for lang in list(pending):
-            yield counted(lang)
+                    yield from _batches(lang, counts.field("counts"), phrase=counts.field("values"))
+        yield from counted()
 
     return count
 
@@ -207,9 +225,10 @@ def _numbered_phrases(vocabulary: Vocabulary, phrases: list[str], complete: bool
     return Numbered(np.array(codes, dtype=np.int64), complete and len(codes) == len(phrases))
 
 
-def _summed(texts: DataFrame, counter, least: int, name: str) -> DataFrame:
-    counts = texts.mapInArrow(counter, _COUNTS).groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
-    return stored(counts.where(F.col("n") >= least), name)
+def _summed(texts: DataFrame, counter, least: int) -> DataFrame:
+    """(lang, code, phrase, n) of phrases with the ``least`` count, as ``counter`` gives them."""
+    return (texts.mapInArrow(counter, _COUNTS).groupBy("lang", "code", "phrase").agg(F.sum("n").alias("n"))
+            .where(F.col("n") >= least))
 
 
 def _parts() -> Column:
@@ -231,14 +250,15 @@ def collocations(docs: DataFrame, text: str = "text", lang: str = "lang", longes
     held by a task.
     """
     texts = docs.select(F.coalesce(F.col(lang), F.lit("und")).alias("lang"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-    every = stored(texts.mapInArrow(_count_words, _COUNTS).groupBy("lang", "phrase").agg(F.sum("n").alias("n")), "words")
+    every = stored(_summed(texts, _count_words, 1).drop("code"), "words")
     sizes = every.groupBy("lang").agg(F.sum("n").alias("size"))
     langs = [r.lang for r in texts.select("lang").distinct().collect()]
     counts = [every.where(F.col("n") >= least)]
     words, complete = _numbered(every, least, numbered)
     known = {x: Vocabulary(words.get(x, []), complete, []) for x in langs}
     for length in range(2, longest + 1):
-        counts.append(_summed(texts, _phrase_counter(known, length), least, f"phrases-{length}"))
+        frequent = _summed(texts, _phrase_counter(known, length), least).mapInArrow(_speller(known, length), _COUNTS)
+        counts.append(stored(frequent.drop("code"), f"phrases-{length}"))
         if length < longest:
             phrases, complete = _numbered(counts[-1], least, numbered)
             for x, vocabulary in known.items():
