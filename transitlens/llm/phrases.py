@@ -151,10 +151,11 @@ def _speller(vocabularies: dict[str, Vocabulary], length: int):
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for lang in pc.unique(batch.column("lang")).to_pylist():
-                rows = batch.filter(pc.and_(pc.equal(batch.column("lang"), lang), pc.is_valid(batch.column("code"))))
-                yield from _batches(lang, rows.column("n"), phrase=vocabularies[lang].spell(
-                    rows.column("code").to_numpy(), length))
-            yield batch.filter(pc.is_null(batch.column("code")))
+                rows = batch.filter(pc.equal(batch.column("lang"), lang))
+                spelled, coded = rows.filter(pc.is_null(rows.column("code"))), rows.filter(pc.is_valid(rows.column("code")))
+                yield from _batches(lang, spelled.column("n"), phrase=spelled.column("phrase"))
+                yield from _batches(lang, coded.column("n"), phrase=vocabularies[lang].spell(
+                    coded.column("code").to_numpy(), length))
 
     return spell
 
