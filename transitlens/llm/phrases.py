@@ -29,8 +29,8 @@ _STOPS = r"[.,;:!?\x0A-\x0D]"
 #: States of a word or phrase that has no number: rare for certain, perhaps frequent, interrupted by a stop.
 _RARE, _UNKNOWN, _BROKEN = -1, -2, -3
 _TILE = 512
-_SLICE_BYTES = 4 << 20
-_PENDING = 2 << 20
+_SLICE_BYTES = 2 << 20
+_PENDING = 1 << 19
 _ROWS = 1 << 16
 _COUNTS = "lang string, code long, phrase string, n long"
 
