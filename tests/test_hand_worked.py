@@ -5,9 +5,11 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from transitlens.operators import polls as PL
 from transitlens.operators import positions as P
+from transitlens.operators import quality as Q
 from transitlens.operators import trips as TR
 
 
@@ -43,3 +45,17 @@ def test_grid_and_degree_boxes_select_by_their_edges(spark):
     assert sorted(r.id for r in strict.collect()) == [1, 4]
     closed = P.within_latlon_box(rows, 0, 10, 0, 10)
     assert sorted(r.id for r in closed.collect()) == [0, 1, 2, 3, 4]
+
+
+def test_only_the_exact_wording_sets_a_field_of_a_cycle(spark):
+    """Log lines made up for this test."""
+    messages = ["Inserting feed into database with ID: 7", "Inserting 50 positions", "Inserted 40 new rows into the database",
+                "Inserted 5 new rows into a temporary table", "Inserting 9 old positions", "Inserting feed into database with ID: x",
+                "3 complete in ", "x complete in 5 secs", "2 complete in 1 hrs, 2 mins, 3 secs", "Inserting 60 positions"]
+    start = dt.datetime(2024, 3, 4, 8, tzinfo=dt.timezone.utc)
+    lines = spark.createDataFrame([("a.log", n, start + dt.timedelta(seconds=n), "INFO", m) for n, m in enumerate(messages)],
+                                  "log_file string, line_number long, time timestamp, level string, message string")
+    found = Q.ingest_cycles(lines).orderBy("cycle").select(
+        "cycle", "poll_id", "cycle_count", F.unix_seconds("insert_time") - int(start.timestamp()),
+        F.unix_seconds("completion_time") - int(start.timestamp()), "duration_seconds", "stored", "received").collect()
+    assert [tuple(r) for r in found] == [(0, 7, 2, 0, 8, 3723, 40, 50), (1, None, None, None, None, None, None, 60)]

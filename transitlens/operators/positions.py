@@ -179,13 +179,13 @@ def ingest_counts(polls: DataFrame, positions: DataFrame, trip_updates: DataFram
     """Per poll: updates, pings and alerts received; pings stored, repeated, rejected.
 
     A ping is rejected without coordinates, or when its poll fails validation.
-    Any other ping is repeated when a ping with a smaller id, rejected or not,
-    has the same content. Everything is aggregated per poll before the joins.
+    Any other ping is repeated when one that isn't rejected either has the same
+    content and a smaller id. Everything is aggregated per poll before the joins.
     """
-    first = (positions.select("id", fingerprint(positions).alias("content")).groupBy("content")
-             .agg(F.min("id").alias("id")).select("id", F.lit(True).alias("is_first")))
     accepted = valid_polls(polls).select(F.col("id").alias("poll_id"), F.lit(True).alias("valid"))
     rejected = F.col("valid").isNull() | F.col("latitude").isNull() | F.col("longitude").isNull()
+    first = (positions.withColumn("content", fingerprint(positions)).join(accepted, "poll_id").where(~rejected)
+             .groupBy("content").agg(F.min("id").alias("id")).select("id", F.lit(True).alias("is_first")))
     received = (positions.select("id", "poll_id", "latitude", "longitude")
                 .join(accepted, "poll_id", "left").join(first, "id", "left")
                 .groupBy("poll_id")
@@ -331,7 +331,8 @@ FROM t
 POLL_INGEST_COUNTS_SQL = STORED_PINGS_CTE + """,
 judged AS (
   SELECT p.poll_id, v.id IS NULL OR p.latitude IS NULL OR p.longitude IS NULL AS bad,
-         p.id > min(p.id) OVER (PARTITION BY trip_id, route_id, direction_id, start_time, start_date,
+         p.id > min(p.id) FILTER (WHERE v.id IS NOT NULL AND p.latitude IS NOT NULL AND p.longitude IS NOT NULL)
+           OVER (PARTITION BY trip_id, route_id, direction_id, start_time, start_date,
            schedule_relationship, vehicle_id, vehicle_label, vehicle_license_plate, vehicle_wheelchair_accessible,
            latitude, longitude, bearing, odometer, speed, current_stop_sequence, stop_id, current_status,
            "timestamp", congestion_level, occupancy_status, is_deleted) AS again
