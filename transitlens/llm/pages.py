@@ -5,7 +5,8 @@ order of their URL paths and every page is paired with its neighbours. The text
 lines of a pair are aligned by their longest common subsequence, and lines that
 both share are template text and deleted. Lines that a page itself marks as its
 article stay even when a neighbour quotes them, and what it marks as menu,
-advert, form or the like goes even when no neighbour shares it.
+advert, form or the like goes even when no neighbour shares it. Copies of a page
+count as one page, so they don't delete each other's text.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from transitlens.llm.common import stored, weighted_lookup
 from transitlens.operators.ordered import previous_values
 
 _TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^<>\"']|\"[^\"]*\"|'[^']*')*)>|[^<]+|<", re.DOTALL)
@@ -42,17 +44,32 @@ MARKS = frozenset("ad ads advert advertisement banner breadcrumb breadcrumbs com
                   "footer header menu modal nav navbar navigation newsletter notice popup promo related share sharing "
                   "sidebar social sponsored subscribe widget".split())
 
-_PLAIN, _IN_ARTICLE, _DROPPED = 0, 1, 2
+#: First words of names that tell how an element is laid out, not what it is, such as ``has-sidebar``.
+LAYOUT = frozenset("has is no with without".split())
+
+#: What text is: anything, part of the article, surely not part of it, or inside an element whose name says
+#: that it isn't part of it. The last may be wrong, if that element holds the article itself.
+_PLAIN, _IN_ARTICLE, _DROPPED, _NAMED_OTHER, _ARTICLE_IN_OTHER = range(5)
+
+
+def _named_other(attributes: str, in_article: bool) -> bool:
+    """Whether a class, id or role says that an element is not the article; an article has headers of its own."""
+    for name in " ".join("".join(m) for m in _NAMED.findall(attributes)).lower().split():
+        words = re.split(r"[_-]+", name)
+        if words[0] not in LAYOUT and not MARKS.isdisjoint(words) and not (in_article and "header" in words):
+            return True
+    return False
 
 
 def _role(tag: str, attributes: str, around: int) -> int:
-    if around == _DROPPED or tag in SILENT or tag in FURNITURE or tag == "header" and around != _IN_ARTICLE:
+    in_article = around in (_IN_ARTICLE, _ARTICLE_IN_OTHER)
+    if around == _DROPPED or tag in SILENT or tag in FURNITURE or tag == "header" and not in_article:
         return _DROPPED
-    if tag not in ("html", "body", *ARTICLE) and attributes:
-        named = " ".join("".join(m) for m in _NAMED.findall(attributes)).lower()
-        if named and not MARKS.isdisjoint(re.split(r"[\s_-]+", named)):
-            return _DROPPED
-    return _IN_ARTICLE if tag in ARTICLE else around
+    if tag in ARTICLE:
+        return _ARTICLE_IN_OTHER if around in (_NAMED_OTHER, _ARTICLE_IN_OTHER) else _IN_ARTICLE
+    if tag not in ("html", "body") and attributes and _named_other(attributes, in_article):
+        return _DROPPED if in_article else _NAMED_OTHER
+    return around
 
 
 def text_blocks(page: str | None) -> list[tuple[int, str]]:
@@ -136,11 +153,16 @@ def common_lines(a: list[int], b: list[int]) -> list[int]:
 
 
 def main_text(page: str | None, shared: set[int]) -> str:
-    """The page's article without the lines it shares with its neighbours; blocks joined by a blank line."""
-    blocks = [(role, line) for role, line in text_blocks(page) if role != _DROPPED]
-    wanted = _IN_ARTICLE if any(role == _IN_ARTICLE for role, _ in blocks) else _PLAIN
+    """The page's article without the lines it shares with its neighbours; blocks joined by a blank line.
+
+    An article inside an element named as something else, such as a list of related
+    ones, counts only on a page without any other article.
+    """
+    blocks = text_blocks(page)
+    roles = {role for role, _ in blocks}
+    wanted = next((role for role in (_IN_ARTICLE, _ARTICLE_IN_OTHER) if role in roles), _PLAIN)
     return "\n\n".join(line for role, line in blocks
-                       if role == wanted and (role == _IN_ARTICLE or line_hash(line) not in shared))
+                       if role == wanted and (role != _PLAIN or line_hash(line) not in shared))
 
 
 def shared_lines(pages: DataFrame) -> DataFrame:
@@ -148,12 +170,13 @@ def shared_lines(pages: DataFrame) -> DataFrame:
 
     ``pages`` has id, url and html. The order is by host and path, so a page's
     neighbours are the pages with the nearest paths; a host of any size is
-    spread over many tasks.
+    spread over many tasks. Pages of a host with the same lines are one page here.
     """
     @F.pandas_udf("array<long>")
     def outside(html_: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in html_:
-            yield pd.Series([list(dict.fromkeys(line_hash(line) for role, line in text_blocks(p) if role != _IN_ARTICLE))
+            yield pd.Series([list(dict.fromkeys(line_hash(line) for role, line in text_blocks(p)
+                                                 if role not in (_IN_ARTICLE, _ARTICLE_IN_OTHER)))
                              for p in batch])
 
     @F.pandas_udf("array<long>")
@@ -163,11 +186,17 @@ def shared_lines(pages: DataFrame) -> DataFrame:
     address = F.regexp_replace(F.lower(F.coalesce("url", F.lit(""))), r"^[a-z][a-z0-9+.-]*://", "")
     lines = pages.select("id", F.regexp_extract(address, r"^[^/?#]*", 0).alias("host"),
                          F.regexp_extract(address, r"^[^/?#]*([^?#]*)", 1).alias("path"), outside("html").alias("lines"))
-    pairs = (previous_values(lines, ["host"], ["path", "id"], {"other_id": "id", "other_lines": "lines"})
+    lines = stored(lines.withColumn("content", F.xxhash64("host", "lines")), "page-lines")
+    copies = lines.groupBy("content").agg(F.min(F.struct("host", "path", "id")).alias("first"), F.first("lines").alias("lines"),
+                                          F.count("*").alias("copies"))
+    distinct = copies.select("content", "first.host", "first.path", "lines")
+    pairs = (previous_values(distinct, ["host"], ["path", "content"], {"other": "content", "other_lines": "lines"})
              .where("other_lines is not null")
-             .select("id", "other_id", common("lines", "other_lines").alias("shared")).where("size(shared) > 0"))
-    return (pairs.select(F.explode(F.array("id", "other_id")).alias("id"), "shared").groupBy("id")
-            .agg(F.array_distinct(F.flatten(F.collect_list("shared"))).alias("shared")))
+             .select("content", "other", common("lines", "other_lines").alias("shared")).where("size(shared) > 0"))
+    shared = (pairs.select(F.explode(F.array("content", "other")).alias("content"), "shared").groupBy("content")
+              .agg(F.array_distinct(F.flatten(F.collect_list("shared"))).alias("shared")))
+    known = stored(shared.join(copies.select("content", "copies"), "content"), "shared-lines")
+    return weighted_lookup(lines.select("id", "content"), known, "content", "copies").select("id", "shared")
 
 
 def extract_main_text(pages: DataFrame, key: str = "page_id", url: str = "url", page: str = "html") -> DataFrame:
@@ -175,7 +204,8 @@ def extract_main_text(pages: DataFrame, key: str = "page_id", url: str = "url",
 
     NULL, empty and textless pages give an empty text; pages without a URL are
     neighbours of each other. A page without marked article keeps all text that
-    it neither marks as something else nor shares with a neighbour.
+    it neither marks as something else nor shares with a neighbour. Repeated pages give
+    equal texts; an empty table gives no rows.
     """
     rows = pages.select(F.col(key).alias("id"), F.col(url).alias("url"), F.col(page).alias("html"))
 
