@@ -187,7 +187,7 @@ def _agreeing_windows(windows: list[tuple[int, list[tuple[str, str]]]]) -> tuple
 def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text",
                          item: str = "item_id", item_text: str = "text", window: int = 8, least_share: float = 0.5,
                          bitmap_bits: int = 24) -> DataFrame:
-    """(key, item, matched_windows, item_windows, reworded) for documents that hold benchmark items.
+    """(key, item, matched_windows, item_windows, item_words, reworded) for documents that hold benchmark items.
 
     A document holds an item when at least ``least_share`` of the item's template
     windows stand in it in the item's order of places, not counting those whose names
@@ -219,13 +219,18 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, key: str = "doc_
     matched = (found.groupBy("id", "item")
                .agg(F.size(F.array_distinct(F.flatten(F.collect_list("found.places")))).cast("long").alias("matched_windows"),
                     F.min("found.reworded").alias("reworded")))
-    sizes = items.groupBy(F.col("id").alias("item")).agg(F.count_distinct("place").alias("item_windows"))
+    sizes = items.groupBy(F.col("id").alias("item")).agg(
+        F.count_distinct("place").alias("item_windows"), F.max("length").alias("item_words"))
     return (matched.join(sizes, "item").where(F.col("matched_windows") >= F.col("item_windows") * least_share)
-            .select(F.col("id").alias(key), F.col("item").alias(item), "matched_windows", "item_windows", "reworded"))
+            .select(F.col("id").alias(key), F.col("item").alias(item), "matched_windows", "item_windows", "item_words",
+                    "reworded"))
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", **options) -> DataFrame:
-    """``docs`` without the rows that hold a benchmark item; ``options`` are those of ``find_benchmark_items``."""
-    found = find_benchmark_items(docs, benchmark, key, **options)
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", least_words: int = 5, **options) -> DataFrame:
+    """``docs`` without the rows that hold a benchmark item; ``options`` are those of ``find_benchmark_items``.
+
+    Items of fewer than ``least_words`` words, such as a bare answer, stand in many innocent texts and drop nothing.
+    """
+    found = find_benchmark_items(docs, benchmark, key, **options).where(F.col("item_words") >= least_words)
     found = stored(found.select(F.col(key).alias("held_id")).distinct(), "contaminated")
     return docs.join(found, docs[key] == found["held_id"], "left_anti")
