@@ -42,20 +42,17 @@ def words_of(texts: pa.Array) -> pa.Array:
     return pc.ascii_split_whitespace(pc.binary_join_element_wise(stop, spaced, stop, space)).flatten()
 
 
-@dataclass
 class Numbered:
     """Numbers of one language's frequent phrases of one length, 0 for the most frequent.
 
-    A phrase is its opening's number times the count of numbered words, plus its last
+    A phrase's code is its opening's number times the count of numbered words, plus its last
     word's number. ``complete`` tells that all phrases with the least count are numbered.
     """
 
-    codes: np.ndarray
-    complete: bool
-
-    def __post_init__(self) -> None:
-        self.order = np.argsort(self.codes)
-        self.sorted = self.codes[self.order]
+    def __init__(self, codes: np.ndarray, complete: bool):
+        self.complete = complete
+        self.order = np.argsort(codes).astype(np.int32)
+        self.sorted = codes[self.order]
 
     def find(self, codes: np.ndarray) -> np.ndarray:
         missing = _RARE if self.complete else _UNKNOWN
@@ -64,22 +61,25 @@ class Numbered:
         at = np.minimum(np.searchsorted(self.sorted, codes), len(self.sorted) - 1)
         return np.where(self.sorted[at] == codes, self.order[at], missing)
 
+    def codes(self) -> np.ndarray:
+        codes = np.empty_like(self.sorted)
+        codes[self.order] = self.sorted
+        return codes
+
 
 @dataclass
 class Vocabulary:
     """One language's numbered words, by frequency, and its numbered phrases of two words, three words, ..."""
 
-    words: list[str]
+    words: pa.Array
     complete: bool
     phrases: list[Numbered]
 
-    def __post_init__(self) -> None:
-        self.numbers = {word: number for number, word in enumerate(self.words)}
-
     def number_words(self, words: pa.DictionaryArray) -> np.ndarray:
+        """Looked up in Arrow, so that no task holds a Python object for every word."""
         missing = _RARE if self.complete else _UNKNOWN
-        of_entry = np.array([_BROKEN if w == _STOP else self.numbers.get(w, missing) for w in words.dictionary.to_pylist()],
-                            dtype=np.int64)
+        of_entry = pc.fill_null(pc.index_in(words.dictionary, value_set=self.words), missing).to_numpy().astype(np.int64)
+        of_entry[pc.equal(words.dictionary, _STOP).to_numpy(zero_copy_only=False)] = _BROKEN
         return of_entry[words.indices.to_numpy()]
 
     def combine(self, openings: np.ndarray, lasts: np.ndarray) -> np.ndarray:
@@ -90,12 +90,12 @@ class Vocabulary:
 
     def spell(self, codes: np.ndarray, length: int) -> pa.Array:
         """The phrases behind codes of ``length`` words."""
-        words, parts = pa.array(self.words, pa.string()), []
+        parts = []
         for shorter in range(length - 2, -1, -1):
             openings, lasts = np.divmod(codes, len(self.words))
-            parts.append(words.take(pa.array(lasts)))
-            codes = self.phrases[shorter - 1].codes[openings] if shorter else openings
-        parts.append(words.take(pa.array(codes)))
+            parts.append(self.words.take(pa.array(lasts)))
+            codes = self.phrases[shorter - 1].codes()[openings] if shorter else openings
+        parts.append(self.words.take(pa.array(codes)))
         return pc.binary_join_element_wise(*reversed(parts), " ")
 
 
@@ -120,12 +120,13 @@ def count_codes(openings: np.ndarray, lasts: np.ndarray, n_words: int) -> tuple[
 
 def _slices(batch: pa.RecordBatch) -> Iterator[tuple[str, pa.Array]]:
     """(language, texts) of a batch, in parts of bounded size; a longer text is a part of its own."""
-    for lang in pc.unique(batch.column("lang")).to_pylist():
-        texts = batch.filter(pc.equal(batch.column("lang"), lang)).column("text")
-        part = np.cumsum(pc.binary_length(texts).to_numpy()) // _SLICE_BYTES
-        for start, end in zip(np.flatnonzero(np.r_[True, part[1:] != part[:-1]]),
-                              np.r_[np.flatnonzero(part[1:] != part[:-1]) + 1, len(part)]):
-            yield lang, texts.slice(start, end - start)
+    part = np.cumsum(pc.binary_length(batch.column("text")).to_numpy()) // _SLICE_BYTES
+    cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(part)]
+    for start, end in zip(cuts, cuts[1:]):
+        rows = batch.slice(start, end - start)
+        for lang in pc.unique(rows.column("lang")).to_pylist():
+            yield lang, rows.filter(pc.equal(rows.column("lang"), lang)).column("text")
+    pa.default_memory_pool().release_unused()
 
 
 def _batches(lang: str, n: pa.Array, phrase: pa.Array | None = None, code: pa.Array | None = None) -> Iterator[pa.RecordBatch]:
@@ -211,12 +212,13 @@ def _numbered(counts: DataFrame, least: int, most: int) -> tuple[dict[str, list[
 def _numbered_phrases(vocabulary: Vocabulary, phrases: list[str], complete: bool) -> Numbered:
     """Numbers for ``phrases``; those with a part that has no number are left to be counted by text."""
     codes = []
-    shorter = [{int(c): i for i, c in enumerate(n.codes)} for n in vocabulary.phrases]
+    words = {word: number for number, word in enumerate(vocabulary.words.to_pylist())}
+    shorter = [dict(zip(numbers.sorted.tolist(), numbers.order.tolist())) for numbers in vocabulary.phrases]
     for phrase in phrases:
         first, *rest = phrase.split(" ")
-        code = vocabulary.numbers.get(first)
+        code = words.get(first)
         for i, word in enumerate(rest):
-            last = vocabulary.numbers.get(word)
+            last = words.get(word)
             opening = code if i == 0 else shorter[i - 1].get(code)
             code = None if last is None or opening is None else opening * len(vocabulary.words) + last
             if code is None:
@@ -256,7 +258,7 @@ def collocations(docs: DataFrame, text: str = "text", lang: str = "lang", longes
     langs = [r.lang for r in texts.select("lang").distinct().collect()]
     counts = [every.where(F.col("n") >= least)]
     words, complete = _numbered(every, least, numbered)
-    known = {x: Vocabulary(words.get(x, []), complete, []) for x in langs}
+    known = {x: Vocabulary(pa.array(words.get(x, []), pa.string()), complete, []) for x in langs}
     for length in range(2, longest + 1):
         frequent = _summed(texts, _phrase_counter(known, length), least).mapInArrow(_speller(known, length), _COUNTS)
         counts.append(stored(frequent.drop("code"), f"phrases-{length}"))
