@@ -295,5 +295,6 @@ def collocations(docs: DataFrame, text: str = "text", lang: str = "lang", longes
 
 def top_phrases(found: DataFrame, most: int) -> DataFrame:
     """The ``most`` best phrases of each language with their rank: by score, then count, then text."""
-    return found.withColumn("rank", F.expr(
-        "row_number() over (partition by lang order by score desc, a desc, phrase)").cast("long")).where(F.col("rank") <= most)
+    # The filter stands on the plain row number, so that every task passes on its own best rows only.
+    ranked = found.withColumn("rank", F.expr("row_number() over (partition by lang order by score desc, a desc, phrase)"))
+    return ranked.where(F.col("rank") <= most).withColumn("rank", F.col("rank").cast("long"))
