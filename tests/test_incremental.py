@@ -5,7 +5,11 @@ from __future__ import annotations
 import os
 import tempfile
 
+from pyspark.sql import functions as F
+
+from transitlens.operators import delays as D
 from transitlens.plans import jobs, observed
+from transitlens.sources.sinks import Store
 
 
 def test_incremental_refresh_equals_full_estimate(spark, small):
@@ -17,9 +21,31 @@ def test_incremental_refresh_equals_full_estimate(spark, small):
     assert len(days) >= 1
 
 
-def test_ingest_job_counters_equal_the_counts_query(spark, small):
-    from transitlens.sources.sinks import Store
+def test_timetable_from_daily_statistics_equals_a_full_run(spark, small):
+    """Only changed days are written again, and the same polls added again change nothing."""
+    root = tempfile.mkdtemp(prefix="daily-")
+    polls = spark.read.parquet(f"{small}/feed_polls.parquet")
+    last_day = polls.selectExpr("max(to_date(received_at)) as day").first().day
+    new = [r.id for r in polls.where(F.to_date("received_at") == last_day).collect()]
+
+    def files():
+        return {name: os.stat(f"{folder}/{name}").st_mtime_ns for table in ("positions", "daily_delay_stats")
+                for folder, _, names in os.walk(f"{root}/{table}/") for name in names if name.startswith("part-")}
 
+    rows = jobs.incremental_timetable(spark, small, new, store_root=root)
+    recomputed = {r.day: r.recomputed for r in rows.select("day", "recomputed").distinct().collect()}
+    assert set(recomputed.values()) == {True, False} and recomputed[last_day]
+    want = observed.delay_stats(spark, small)
+    merged = D.merge_daily_stats(rows).select(*want.columns)
+    assert merged.exceptAll(want).count() == 0 and want.exceptAll(merged).count() == 0
+    full, adjusted = observed.adjust_timetable(spark, small), Store(spark, root).read("adjusted_stop_times")
+    assert adjusted.select(*full.columns).exceptAll(full).count() == 0 and adjusted.count() == full.count()
+    before = files()
+    again = jobs.incremental_timetable(spark, small, new, store_root=root)
+    assert again.where("recomputed").count() == 0 and again.count() == rows.count() and files() == before
+
+
+def test_ingest_job_counters_equal_the_counts_query(spark, small):
     root = tempfile.mkdtemp(prefix="ingest-")
     stored = jobs.collect_positions(spark, small, store_root=root)
     assert stored.count() == observed.stored(spark, small).count()

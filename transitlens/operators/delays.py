@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from transitlens.functions.clocks import seconds_to_clock
 from transitlens.functions.geo import planar_distance
-from transitlens.functions.timecols import DAY_SECONDS, day_start_seconds, second_of_day
+from transitlens.functions.timecols import DAY_SECONDS, day_start_seconds, second_of_day, utc_day
 from transitlens.functions.units import in_units
 from transitlens.operators.timetable import STOP_TIME_COLUMNS, join_coverage
 from transitlens.operators.trips import estimate_speeds
@@ -158,6 +158,25 @@ def delay_stats(stop_delays: DataFrame) -> DataFrame:
         F.max(d).alias("max_estimated_delay_secs"), F.avg(d).alias("mean_estimated_delay_secs"))
 
 
+def daily_delay_stats(stop_delays: DataFrame) -> DataFrame:
+    """Count, sum, min and max of the non-NULL delays per UTC day, trip and stop sequence.
+
+    Unlike a mean, these can be merged: see ``merge_daily_stats``.
+    """
+    d = F.col("estimated_delay_secs")
+    return stop_delays.groupBy(utc_day("timestamp").alias("day"), "trip_id", "current_stop_sequence").agg(
+        F.count(d).alias("sample_size"), F.sum(d).alias("sum_delay_secs"), F.min(d).alias("min_delay_secs"),
+        F.max(d).alias("max_delay_secs"))
+
+
+def merge_daily_stats(daily: DataFrame) -> DataFrame:
+    """The statistics of ``delay_stats`` over all days of ``daily_delay_stats``."""
+    return daily.groupBy("trip_id", "current_stop_sequence").agg(
+        F.sum("sample_size").alias("sample_size"), F.min("min_delay_secs").alias("min_estimated_delay_secs"),
+        F.max("max_delay_secs").alias("max_estimated_delay_secs"),
+        F.try_divide(F.sum("sum_delay_secs"), F.sum("sample_size")).alias("mean_estimated_delay_secs"))
+
+
 def delay_stats_minutes(stats: DataFrame) -> DataFrame:
     """The statistics in minutes to one decimal, halves away from zero."""
     return stats.select(

@@ -248,6 +248,62 @@ def incremental_speeds(spark: SparkSession, folder: str, new_poll_ids: list[int]
     return store.read("speeds").select("position_id", "trip_id", "current_stop_sequence", "timestamp", "speed_ms")
 
 
+def update_daily_delays(batch: DataSet, store: Store, prepared: DataFrame) -> list[dt.date]:
+    """Add a batch of polls to the store and work out the delay statistics of the days that it changes.
+
+    ``positions`` and ``daily_delay_stats`` are kept by UTC day. Only days with a
+    report that the store doesn't hold yet, or holds with a larger id, are
+    read and written again; a trip's pings never count across days, so the
+    others cannot change. Returns the changed days; a batch added again changes none.
+    """
+    fresh = P.stored_positions(batch.positions, batch.polls).withColumn("day", utc_day("timestamp"))
+    store.replace("arrived_positions", fresh.where("day is not null"))
+    arrived = store.read("arrived_positions")
+    if store.exists("positions"):
+        # One row per UTC day; the lists of days let scans prune to their partitions.
+        days = [r.day for r in arrived.select("day").distinct().collect()]
+        known = store.read("positions").where(F.col("day").isin(days))
+        held = known.groupBy("identifier_hash").agg(F.min("id").alias("held_id"))
+        news = arrived.join(held, "identifier_hash", "left").where("held_id is null or id < held_id")
+        changed = [r.day for r in news.select("day").distinct().collect()]
+        merged = P.first_of_each_report(known.unionByName(arrived).where(F.col("day").isin(changed)))
+    else:
+        changed, merged = [r.day for r in arrived.select("day").distinct().collect()], arrived
+    if changed:
+        store.replace("changed_positions", merged)
+        merged = store.read("changed_positions")
+        # The pings come last: after a failure in between, the same batch changes the same days again.
+        daily = D.daily_delay_stats(D.estimate_delays(merged.drop("day"), prepared)["stop_delays"])
+        store.replace("daily_delay_stats", daily, partition_by=["day"], only_given_partitions=store.exists("daily_delay_stats"))
+        store.replace("positions", merged, partition_by=["day"], only_given_partitions=store.exists("positions"))
+    return changed
+
+
+def incremental_timetable(spark: SparkSession, folder: str, new_poll_ids: list[int] | None = None,
+                          store_root: str | None = None) -> DataFrame:
+    """Bring the observed timetable up to date after new polls; returns the daily delay statistics.
+
+    All other polls are in the store first. The mean, min and max timetables are made
+    from the merged daily statistics, so no old ping is read for them. ``recomputed`` tells the days
+    that the new polls changed. By default the new polls are the second half by time of receipt.
+    """
+    ds, store = DataSet(spark, folder), _store(spark, "incremental_timetable", store_root)
+    numbered = PL.number_polls(ds.polls)
+    new = (F.col("poll_number") >= numbered.count() // 2 if new_poll_ids is None
+           else F.col("id").isin([int(i) for i in new_poll_ids]))
+    store.replace("poll_batches", numbered.select(F.col("id").alias("poll_id"), new.alias("new")))
+    dealt = store.read("poll_batches")
+    store.replace("prepared_stop_times", TT.prepare_timetable(ds.stop_times, ds.stops))
+    prepared = store.read("prepared_stop_times")
+    if not store.exists("positions"):
+        update_daily_delays(PollBatch(spark, folder, dealt.where("not new").select("poll_id")), store, prepared)
+    changed = update_daily_delays(PollBatch(spark, folder, dealt.where("new").select("poll_id")), store, prepared)
+    daily = store.read("daily_delay_stats")
+    filled = D.interpolate_full(D.attach_delays_full(prepared, D.merge_daily_stats(daily)))
+    store.replace("adjusted_stop_times", D.adjust_timetable(filled))
+    return daily.select("day", "trip_id", "current_stop_sequence", "sample_size", "sum_delay_secs", "min_delay_secs",
+                        "max_delay_secs", F.col("day").isin(changed).alias("recomputed"))
+
 
 # --- history, extracts and reports ------------------------------------------------------------
 
