@@ -5,8 +5,10 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
+from transitlens.operators import quality
 from transitlens.plans import observed, reports
 
 
@@ -56,3 +58,36 @@ def test_approximate_profile_is_close(spark, odd):
         a = approx[key]
         assert (a["count"], a["top_freq"], a["distinct"]) == (e["count"], e["top_freq"], e["distinct"])
         assert a["mean"] == pytest.approx(e["mean"]) if e["mean"] is not None else a["mean"] is None
+
+
+def test_approximate_profile_keeps_its_bounds_on_larger_tables(spark, medium):
+    stored = observed.stored(spark, medium).select("id", "trip_id", "route_id", "odometer", "speed", "timestamp")
+    exact = {(r["scope"], r["column"]): r for r in quality.profile_positions(stored).collect()}
+    rows = stored.toPandas()
+    for r in quality.profile_positions(stored, approximate=True).collect():
+        e = exact[r["scope"], r["column"]]
+        assert (r["count"], r["fill_rate"], r["top_freq"]) == (e["count"], e["fill_rate"], e["top_freq"])
+        assert r["distinct"] == pytest.approx(e["distinct"], rel=0.05)
+        if e["median"] is not None:
+            assert (r["min"], r["max"]) == (e["min"], e["max"])
+            assert (r["mean"], r["std"]) == (pytest.approx(e["mean"]), pytest.approx(e["std"]))
+            x = rows if r["scope"] == "all" else rows[rows["trip_id"].notna()]
+            x = x[r["column"]].dropna().astype(float)
+            assert (x < r["median"]).mean() <= 0.51 and (x <= r["median"]).mean() >= 0.49
+
+
+def test_a_frequent_value_is_known_only_beyond_the_error_of_the_sketch(spark):
+    rows = spark.range(40_000).select(
+        F.when(F.col("id") % 4 == 0, "often").otherwise(F.col("id").cast("string")).alias("skewed"),
+        F.col("id").alias("unique"), F.when(F.col("id") < 9, F.col("id") % 3).alias("rare"),
+        F.lit(None).cast("string").alias("nothing"))
+    scopes = {"all": F.lit(True), "none": F.lit(False)}
+    known = quality._frequent_values(quality._sketches(rows, scopes))
+    assert "often" in known["skewed"] and "unique" not in known
+    found = {(r["scope"], r["column"]): r for r in quality.approximate_profile(rows, scopes).collect()}
+    assert len(found) == 8
+    assert (found["all", "skewed"]["top"], found["all", "skewed"]["top_freq"]) == ("often", 10_000)
+    assert (found["all", "unique"]["distinct"], found["all", "unique"]["top_freq"]) == (40_000, 1)
+    assert (found["all", "rare"]["distinct"], found["all", "rare"]["top_freq"]) == (3, 3)
+    assert (found["all", "nothing"]["count"], found["all", "nothing"]["distinct"]) == (0, 0)
+    assert found["none", "unique"]["count"] == 0 and found["none", "unique"]["top"] is None

@@ -501,11 +501,12 @@ def _collect_siri(docs: DataFrame, store: Store) -> DataFrame:
     Accepted activities of every well-formed document are stored, linked to
     their delivery by ``doc_id``. Malformed documents, deliveries that lack a
     required tag and activities that do go to ``siri_quarantine``. Documents that
-    the store already holds are not stored again.
+    the store already holds are not stored again. The XML is parsed once, into
+    ``siri_parsed``, and all else reads the elements from there.
     """
-    store.replace("siri_activity_check", S.siri_activities(docs))
-    checked = store.read("siri_activity_check")
-    deliveries = S.siri_deliveries(docs)
+    store.replace("siri_parsed", S.parse_documents(docs).drop("xml"))
+    parsed = store.read("siri_parsed")
+    checked, deliveries = S.activities(parsed), S.deliveries(parsed)
     bad = F.col("reject_reason").isNotNull()
     quarantine = deliveries.filter(bad).select("doc_id", F.lit(None).cast("int").alias("activity_index"),
                                                F.col("reject_reason").alias("reason")) \

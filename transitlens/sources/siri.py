@@ -86,13 +86,17 @@ def parse_documents(docs: DataFrame) -> DataFrame:
 
 def siri_deliveries(docs: DataFrame) -> DataFrame:
     """One row per document: response time, validity, shortest cycle, producer, activity count."""
-    p = parse_documents(docs)
+    return deliveries(parse_documents(docs))
+
+
+def deliveries(parsed: DataFrame) -> DataFrame:
+    """``siri_deliveries`` of documents that ``parse_documents`` has parsed."""
     vmd = F.col("siri.ServiceDelivery.VehicleMonitoringDelivery")
     ok = F.col("well_formed")
     response = iso_time(vmd["ResponseTimestamp"])
     valid = iso_time(vmd["ValidUntil"])
     cycle = vmd["ShortestPossibleCycle"]
-    out = p.select(
+    out = parsed.select(
         "doc_id",
         F.when(ok, response).alias("response_time"),
         F.when(ok, valid).alias("valid_until"),
@@ -113,8 +117,12 @@ def siri_activities(docs: DataFrame) -> DataFrame:
     an item id, a recorded or valid-until time, a journey or coordinates get
     reject_reason 'missing_required'. Repeats across documents stay separate.
     """
-    p = parse_documents(docs).filter("well_formed")
-    acts = p.select("doc_id", F.posexplode(F.col("siri.ServiceDelivery.VehicleMonitoringDelivery.VehicleActivity"))
+    return activities(parse_documents(docs))
+
+
+def activities(parsed: DataFrame) -> DataFrame:
+    """``siri_activities`` of documents that ``parse_documents`` has parsed."""
+    acts = parsed.filter("well_formed").select("doc_id", F.posexplode(F.col("siri.ServiceDelivery.VehicleMonitoringDelivery.VehicleActivity"))
                     .alias("activity_index", "a"))
     a = F.col("a")
     j = a["MonitoredVehicleJourney"]
