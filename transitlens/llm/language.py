@@ -32,7 +32,7 @@ def ngram_counts(text: str | None) -> np.ndarray | None:
     Text is lower-cased, and anything between letters counts as one space.
     """
     words = _NOT_LETTERS.sub(" ", (text or "").lower()).strip()
-    if not words:
+    if not any(map(str.isalpha, words)):
         return None
     codes = np.frombuffer(f" {words} ".encode("utf-32-le", "replace"), dtype="<u4")
     counts = np.zeros(BUCKETS, dtype=np.int64)

@@ -9,6 +9,9 @@ shards than there are.
 
 from __future__ import annotations
 
+import json
+from bisect import bisect_right
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -53,22 +56,33 @@ def ordered_groups(rows: DataFrame) -> DataFrame:
     return (groups.join(offsets, "slice")
             .withColumn("start", F.col("bytes_offset") + F.coalesce(F.sum("bytes").over(within), F.lit(0)))
             .withColumn("first_row", F.col("rows_offset") + F.coalesce(F.sum("n").over(within), F.lit(0)))
-            .select("digest", "start", (F.col("start") + F.col("bytes")).alias("end"), "first_row", "n"))
+            .select("digest", "start", (F.col("start") + F.col("bytes")).alias("end"), "first_row", "n", "slice"))
 
 
-def _fill(groups: DataFrame, capacities: list[int], shards: int) -> list[list[int]]:
+def _fill(groups: DataFrame, slices: list[tuple[str, int]], capacities: list[int], shards: int) -> list[list[int]]:
     """For each capacity, the ends of greedily filled shards: each takes all groups that still fit.
 
-    One aggregation per shard serves all capacities: only their ends, as many
-    numbers as there are capacities, reach the driver.
+    ``slices`` holds the name and end of every slice, in order. They tell in which
+    slice a shard ends, so only the groups of these slices are looked at. One
+    aggregation per shard serves all capacities.
     """
+    names, last = [name for name, _ in slices], [end for _, end in slices]
     ends: list[list[int]] = [[0] for _ in capacities]
     for _ in range(shards):
-        limits = F.split(F.lit(",".join(str(e[-1] + c) for e, c in zip(ends, capacities))), ",").cast("array<long>")
-        fits = (groups.select("end", F.posexplode(limits).alias("trial", "most")).where("end <= most")
-                .groupBy("trial").agg(F.max("end")).collect())
-        for trial, end in fits:
-            ends[trial].append(end)
+        limits = []
+        for trial, (filled, capacity) in enumerate(zip(ends, capacities)):
+            most = filled[-1] + capacity
+            whole = bisect_right(last, most)  # slices that fit as a whole
+            if whole < len(last):
+                limits.append({"trial": trial, "at": names[whole], "most": most})
+            filled.append(last[whole - 1] if whole else 0)
+        if limits:
+            each = F.from_json(F.lit(json.dumps(limits)), "array<struct<trial:int,at:string,most:long>>")
+            fits = (groups.where(F.col("slice").isin(sorted({limit["at"] for limit in limits})))
+                    .select("slice", "end", F.inline(each)).where("slice = at and end <= most")
+                    .groupBy("trial").agg(F.max("end")).collect())
+            for trial, end in fits:
+                ends[trial][-1] = end
     return [e[1:] for e in ends]
 
 
@@ -77,12 +91,13 @@ def smallest_capacity_cuts(groups: DataFrame, shards: int) -> list[int]:
     total, largest = groups.agg(F.max("end"), F.max(F.col("end") - F.col("start"))).first()
     if not total:
         return []
+    slices = [tuple(row) for row in groups.groupBy("slice").agg(F.max("end")).orderBy("slice").collect()]
     low = max(largest, -(-total // shards)) - 1  # too small, or one below the least conceivable
     high, cuts = low + largest + 1, None
     while cuts is None or high - low > 1:
         step = max(1, -(-(high - low) // TRIALS))
         trials = [*range(low + step, high, step), high]
-        for capacity, ends in zip(trials, _fill(groups, trials, shards)):
+        for capacity, ends in zip(trials, _fill(groups, slices, trials, shards)):
             if ends and ends[-1] == total:
                 high, cuts = capacity, ends
                 break
