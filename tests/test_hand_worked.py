@@ -7,10 +7,13 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from transitlens.operators import delays as D
 from transitlens.operators import polls as PL
 from transitlens.operators import positions as P
 from transitlens.operators import quality as Q
+from transitlens.operators import timetable as TT
 from transitlens.operators import trips as TR
+from transitlens.sources import siri as S
 
 
 def at(second: int) -> dt.datetime:
@@ -59,3 +62,64 @@ def test_only_the_exact_wording_sets_a_field_of_a_cycle(spark):
         "cycle", "poll_id", "cycle_count", F.unix_seconds("insert_time") - int(start.timestamp()),
         F.unix_seconds("completion_time") - int(start.timestamp()), "duration_seconds", "stored", "received").collect()
     assert [tuple(r) for r in found] == [(0, 7, 2, 0, 8, 3723, 40, 50), (1, None, None, None, None, None, None, 60)]
+
+
+def test_delay_coverage_counts_missing_delays(spark):
+    rows = spark.createDataFrame([(1.0, None, 3.0), (None, None, 0.0), (2.0, None, 1.0), (0.0, 5.0, 2.0)],
+                                 "mean_delay double, min_delay double, max_delay double")
+    found = {tuple(r) for r in D.delay_coverage(rows).collect()}
+    assert found == {("mean", 1, 4, 0.25), ("min", 3, 4, 0.75), ("max", 0, 4, 0.0)}
+    assert {tuple(r) for r in D.delay_coverage(rows.limit(0)).collect()} == {(s, 0, 0, None) for s in ("mean", "min", "max")}
+
+
+def test_stop_spacing_ordered_spans_gaps_in_the_numbering(spark):
+    """A hundredth of a degree of latitude on the grid's central meridian is 1,112.1 metres."""
+    stops = spark.createDataFrame([("a", 52.0, -2.0), ("b", 52.01, -2.0), ("c", 52.03, -2.0), ("d", None, None)],
+                                  "stop_id string, stop_lat double, stop_lon double")
+    times = spark.createDataFrame([("t", 1, "a"), ("t", 2, "b"), ("t", 5, "c"), ("t", 6, "d"), ("t", 7, "a"), ("u", 3, "b")],
+                                  "trip_id string, stop_sequence int, stop_id string")
+    found = {(r.trip_id, r.stop_sequence): r.stop_distance_metres for r in TT.stop_spacing_ordered(times, stops).collect()}
+    assert found.pop(("t", 2)) == pytest.approx(1112.1, rel=5e-4)
+    assert found.pop(("t", 5)) == pytest.approx(2224.2, rel=5e-4)
+    assert found == {("t", 1): None, ("t", 6): None, ("t", 7): None, ("u", 3): None}
+
+
+def test_ages_of_pings_become_bands_totals_and_rolling_means(spark):
+    """Four polls; a ping's age in seconds decides its band."""
+    polls = spark.createDataFrame([(n, at(60 * n)) for n in range(4)], "id long, header_timestamp timestamp")
+    ages = {0: [10, 300, 301], 1: [-5, 900], 2: [4000, 20, 30, 40], 3: [None]}
+    pings = spark.createDataFrame([(poll, age, "t" if age and age > 25 else None) for poll in ages for age in ages[poll]],
+                                  "poll_id long, position_delay_seconds long, trip_id string")
+    bands = Q.poll_age_bands(Q.poll_age_counts(pings, polls))
+    minute = F.minute("response_time").alias("minute")
+    assert {tuple(r) for r in bands.select(minute, "band", "total", "with_trip", "without_trip").collect()} == {
+        (0, "0-5", 2, 1, 1), (0, "5-10", 1, 1, 0), (1, "unbanded", 1, 0, 1), (1, "10-30", 1, 1, 0),
+        (2, "30-70", 1, 1, 0), (2, "0-5", 3, 2, 1), (3, "unbanded", 1, 0, 1)}
+    totals = Q.poll_totals(bands)
+    assert {tuple(r) for r in totals.select(minute, "total", "with_trip", "without_trip").collect()} == {
+        (0, 3, 2, 1), (1, 2, 1, 1), (2, 4, 3, 1), (3, 1, 0, 1)}
+    rolling = Q.rolling_poll_counts(totals, bands).where("series = 'all'").orderBy("response_time")
+    found = [tuple(r) for r in rolling.select("rolling_total", "rolling_with_trip").collect()]
+    assert found == [(None, None), (3.0, 2.0), (7 / 3, 4 / 3), (None, None)]
+
+
+def test_vehicle_daily_distance_adds_up_each_trip(spark):
+    """Made-up pings: two trips of one vehicle, and a ping off any trip."""
+    pings = spark.createDataFrame(
+        [(1, "v", "t", at(0), 0.0, 0.0), (2, "v", "t", at(60), 300.0, 400.0), (3, "v", "t", at(90), 300.0, 900.0),
+         (4, "v", "u", at(200), 0.0, 0.0), (5, "v", "u", at(260), 0.0, 2000.0), (6, "v", None, at(300), 0.0, 9000.0),
+         (7, "w", "x", at(0), 0.0, 0.0)],
+        "id long, vehicle_id string, trip_id string, timestamp timestamp, easting double, northing double")
+    found = {(r.vehicle_id, r.pings, r.trips, r.distance_km) for r in TR.vehicle_daily_distance(pings).collect()}
+    assert found == {("v", 5, 2, 3.0), ("w", 1, 1, 0.0)}
+
+
+def test_latest_siri_location_breaks_ties_by_document_and_place(spark):
+    """Made-up activities; rejected ones and those without a vehicle don't count."""
+    rows = [(1, 0, "v", at(50), None), (2, 0, "v", at(60), None), (2, 1, "v", at(60), None), (1, 3, "v", at(60), None),
+            (3, 0, "v", at(99), "missing_required"), (3, 1, None, at(70), None), (4, 0, "w", at(1), None)]
+    activities = spark.createDataFrame(rows, "doc_id long, activity_index int, vehicle_ref string, recorded timestamp, "
+                                             "reject_reason string")
+    activities = activities.withColumns({"line_ref": F.lit("1"), "longitude": F.lit(0.0), "latitude": F.lit(0.0)})
+    found = {(r.vehicle_ref, r.doc_id, r.activity_index) for r in S.siri_vehicle_latest(activities).collect()}
+    assert found == {("v", 2, 1), ("w", 4, 0)}

@@ -84,6 +84,27 @@ def test_zipped_timetable_reads_back(spark, small):
         read_timetable_archives(spark, folder)
 
 
+def test_many_archives_are_read_by_one_plan_for_each_header(spark):
+    """Made-up stops: one in each archive, with the columns in one of two orders."""
+    import zipfile
+
+    from transitlens.sources.gtfs import read_timetable_archives
+
+    def plan_lines(archives: int) -> int:
+        folder = tempfile.mkdtemp(prefix="archives-")
+        for n in range(archives):
+            text = f"stop_id,stop_name\n{n},Stop {n}\n" if n % 2 else f'stop_name,stop_id,stop_lat\n"Stop, {n}",{n},5{n}.5\n'
+            with zipfile.ZipFile(os.path.join(folder, f"{n}.zip"), "w") as zf:
+                zf.writestr("stops.txt", text)
+        stops = read_timetable_archives(spark, folder, ("stops",))["stops"]
+        found = {(r.stop_id, r.stop_name, r.stop_lat, r.archive.rsplit("/", 1)[-1]) for r in stops.collect()}
+        assert found == {(str(n), f"Stop {n}" if n % 2 else f"Stop, {n}", None if n % 2 else float(f"5{n}.5"), f"{n}.zip")
+                         for n in range(archives)}
+        return stops._jdf.queryExecution().optimizedPlan().toString().count("\n")
+
+    assert plan_lines(2) == plan_lines(60)
+
+
 def test_trip_trace_export_keeps_global_order(spark, small):
     root = tempfile.mkdtemp(prefix="traces-")
     jobs.trip_traces(spark, small, store_root=root)

@@ -38,12 +38,15 @@ def test_pings_wait_for_their_polls(spark, small):
     pings = spark.read.parquet(f"{small}/vehicle_positions.parquet")
     polls = spark.read.parquet(f"{small}/feed_polls.parquet")
     middle = polls.approxQuantile("id", [0.5], 0.0)[0]
-    root = tempfile.mkdtemp(prefix="late-polls-")
-    early = ingest.run_position_stream(spark, ingest.table_stream(spark, small, "vehicle_positions"),
-                                       polls.filter(F.col("id") <= middle), root)
-    assert 0 < early.count() < P.stored_positions(pings, polls).count()
-    final = ingest.run_position_stream(spark, ingest.table_stream(spark, small, "vehicle_positions"), polls, root)
-    assert same_rows(final, P.stored_positions(pings, polls))
+    root, landing = tempfile.mkdtemp(prefix="late-polls-"), tempfile.mkdtemp(prefix="polls-")
+
+    def ingested(landed):
+        landed.write.mode("append").parquet(f"{landing}/feed_polls.parquet")
+        return ingest.run_position_stream(spark, ingest.table_stream(spark, small, "vehicle_positions"),
+                                          ingest.table_stream(spark, landing, "feed_polls"), root)
+
+    assert 0 < ingested(polls.filter(F.col("id") <= middle)).count() < P.stored_positions(pings, polls).count()
+    assert same_rows(ingested(polls.filter(F.col("id") > middle)), P.stored_positions(pings, polls))
 
 
 def test_ingesting_a_batch_again_stores_nothing_new(spark, small):

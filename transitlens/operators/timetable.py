@@ -136,8 +136,8 @@ def timetable_key_check(stop_times: DataFrame, stops: DataFrame) -> DataFrame:
                       ((F.col("n") == 0) | (F.col("check") == "unused_stop")).alias("passed"))
 
 
-def typed_stops(stops: DataFrame) -> DataFrame:
-    """The stops member cast by column name; fails when ``stop_id`` is absent.
+def typed_stops(stops: DataFrame, *keep: str) -> DataFrame:
+    """The stops member cast by column name, then the columns ``keep``; fails when ``stop_id`` is absent.
 
     Columns are matched by name, so their order in the file does not matter;
     optional columns that are absent come back as NULL.
@@ -146,18 +146,18 @@ def typed_stops(stops: DataFrame) -> DataFrame:
         raise ValueError("timetable stops member has no stop_id column")
     return stops.select(*[
         (F.col(name).cast(t) if name in stops.columns else F.lit(None).cast(t)).alias(name)
-        for name, t in STOP_COLUMNS.items()])
+        for name, t in STOP_COLUMNS.items()], *keep)
 
 
-def typed_stop_times(stop_times: DataFrame) -> DataFrame:
-    """The stop-times member cast by column name; fails on missing required columns."""
+def typed_stop_times(stop_times: DataFrame, *keep: str) -> DataFrame:
+    """The stop-times member cast by column name, then the columns ``keep``; fails on missing required columns."""
     required = ("trip_id", "arrival_time", "departure_time", "stop_id", "stop_sequence")
     missing = [c for c in required if c not in stop_times.columns]
     if missing:
         raise ValueError(f"timetable stop_times member lacks columns: {', '.join(missing)}")
     return stop_times.select(*[
         (F.col(name).cast(t) if name in stop_times.columns else F.lit(None).cast(t)).alias(name)
-        for name, t in STOP_TIME_TYPES.items()])
+        for name, t in STOP_TIME_TYPES.items()], *keep)
 
 
 # DuckDB statements over the stored tables (registered as views under their

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Iterator
+from functools import reduce
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -115,38 +116,39 @@ def read_timetable_archives(spark: SparkSession, path: str, members: tuple[str,
                             ) -> dict[str, DataFrame]:
     """The typed members of every zipped timetable under ``path``, with an ``archive`` column.
 
-    Fails naming every wanted member that some archive lacks. The header
-    line of each member (one row per archive and member) is read to learn
-    its columns; every other line is parsed by Spark with ``from_csv``.
+    Fails naming every wanted member that some archive lacks. Archives whose
+    member has the same header line are parsed together with ``from_csv``, so the plan
+    grows with the number of different headers, not with that of archives.
     """
     archives = spark.read.format("binaryFile").option("pathGlobFilter", "*.zip").load(path)
     # Unpacked once, spread round-robin so parsing runs in parallel, and kept for the header read and the parse.
     ensure_checkpoint_dir(spark)
     lines = (archive_lines(archives, members).repartition(int(spark.conf.get("spark.sql.shuffle.partitions")))
              .checkpoint(eager=True))
-    headers = {(r.archive, r.member): r.line for r in
-               lines.filter(F.col("line_number") == 1).select("archive", "member", "line").collect()}
-    names = sorted({r.path for r in archives.select("path").collect()})
-    missing = sorted({m for a in names for m in members if (a, m) not in headers})
-    if missing:
-        raise FileNotFoundError(f"timetable archives under {path} lack members: {', '.join(missing)}")
+    headers = lines.filter("line_number = 1").select("archive", "member", F.ltrim("line", F.lit("\ufeff")).alias("header"))
+    wanted = archives.select(F.col("path").alias("archive"), F.explode(F.array(*map(F.lit, members))).alias("member"))
+    lacking = wanted.join(headers, ["archive", "member"], "left_anti").select("member").distinct().collect()
+    if lacking:
+        raise FileNotFoundError(f"timetable archives under {path} lack members: {', '.join(sorted(r.member for r in lacking))}")
+    layouts: dict[str, list[str]] = {member: [] for member in members}
+    for found in headers.select("member", "header").distinct().orderBy("header").collect():
+        layouts[found.member].append(found.header)
+    records = lines.filter("line_number > 1").join(headers, ["archive", "member"])
     out = {}
-    for member in members:
-        parts = []
-        for archive in names:
-            cols = [c.strip().strip('"') for c in headers[(archive, member)].lstrip("\ufeff").split(",")]
-            schema = ", ".join(f"`{c}` string" for c in cols)
-            rows = (lines.filter((F.col("archive") == archive) & (F.col("member") == member)
-                                 & (F.col("line_number") > 1))
-                    .select("archive", F.from_csv("line", schema, {"ignoreLeadingWhiteSpace": "false", "escape": '"',
-                                                                   "ignoreTrailingWhiteSpace": "false",
-                                                                   "multiLine": "true"})
-                            .alias("r"))
-                    .select("archive", "r.*"))
-            typed = READERS[member](rows) if member in READERS else rows
-            parts.append(typed.withColumn("archive", F.lit(archive)))
-        df = parts[0]
-        for p in parts[1:]:
-            df = df.unionByName(p, allowMissingColumns=True)
-        out[member] = df
+    for member, found in layouts.items():
+        if not found:
+            raise FileNotFoundError(f"no timetable archives under {path}")
+        parts = [_parsed(records.filter((F.col("member") == member) & (F.col("header") == header)), header)
+                 for header in found]
+        typed = [READERS[member](rows, "archive") if member in READERS else rows for rows in parts]
+        out[member] = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), typed)
     return out
+
+
+def _parsed(records: DataFrame, header: str) -> DataFrame:
+    """The values of records that share a header line, by its column names, and their archive."""
+    columns = [c.strip().strip('"') for c in header.split(",")]
+    values = F.from_csv("line", ", ".join(f"`{c}` string" for c in columns),
+                        {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "escape": '"',
+                         "multiLine": "true"})
+    return records.select(values.alias("values"), "archive").select("values.*", "archive")
