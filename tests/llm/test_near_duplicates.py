@@ -133,3 +133,11 @@ def test_cells_and_blocks_lose_no_link(spark):
     found = link_embeddings(table, rows_per_cell=20, block_rows=30)
     check_vectors(found.collect(), rows)
     assert link_embeddings(table.limit(0)).count() == 0
+
+
+def test_anchors_are_never_broadcast(spark, capsys):
+    """Each fingerprint has dozens of anchors, which a small table's size does not tell."""
+    codes = spark.range(1000).select(F.xxhash64("id").alias("code"), F.col("id").alias("first_id"))
+    linked_fingerprints(codes).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan

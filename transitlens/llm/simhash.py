@@ -121,13 +121,15 @@ def linked_fingerprints(codes: DataFrame, max_distance: int = 3) -> DataFrame:
     ``codes`` has one row per distinct fingerprint: ``code`` and ``first_id``;
     a and b are first ids. The number of pairs per fingerprint is bounded by the
     number of values within that distance, whatever the size of a group of copies.
+    The anchors are joined by sorting: Spark's size estimate leaves out that every
+    fingerprint has dozens of them, and would send them all through the driver.
     """
     placed = codes.select("code", "first_id", F.explode(_anchors(F.col("code"), max_distance)).alias("at"))
     covered = placed.where("at.nearest").select("at.part", "at.anchor", F.col("code").alias("x"),
                                                 F.col("first_id").alias("a"))
     reached = placed.select("at.part", "at.anchor", F.col("code").alias("y"), F.col("first_id").alias("b"))
     close = F.bit_count(F.col("x").bitwiseXOR(F.col("y"))) <= max_distance
-    return covered.join(reached, ["part", "anchor"]).where((F.col("x") < F.col("y")) & close).select("a", "b")
+    return covered.join(reached.hint("merge"), ["part", "anchor"]).where((F.col("x") < F.col("y")) & close).select("a", "b")
 
 
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", shingle_words: int = 3,
