@@ -138,39 +138,46 @@ def _entity(i: int, e) -> dict:
     return row
 
 
+def _decoded(cols: dict, feed_cls) -> dict:
+    """The nested row of one file."""
+    mtime = cols["modificationTime"]
+    received = None if mtime is None else int(mtime.timestamp() * 1000)
+    msg = feed_cls()
+    try:
+        msg.ParseFromString(cols["content"] or b"")
+    except Exception as exc:  # a corrupt file is reported, not raised
+        return {"path": cols["path"], "received_ms": received, "error": f"undecodable: {exc}", "header": None,
+                "entities": []}
+    header = _sub(msg, "header", ("gtfs_realtime_version", "incrementality", "timestamp"))
+    return {"path": cols["path"], "received_ms": received, "error": None, "header": header,
+            "entities": [_entity(i, e) for i, e in enumerate(msg.entity)]}
+
+
+def file_decoder(arrow_schema: pa.Schema):
+    """Decodes files one by one: a batch holds thousands, whose entities together would fill a worker's memory."""
+
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        feed_cls = feed_message_class()
+        for batch in batches:
+            for i in range(batch.num_rows):
+                yield pa.RecordBatch.from_pylist([_decoded(batch.slice(i, 1).to_pylist()[0], feed_cls)], schema=arrow_schema)
+
+    return decode
+
+
 def decode_snapshot_files(files: DataFrame) -> DataFrame:
     """One nested row per snapshot file of a ``binaryFile``-shaped DataFrame.
 
     ``files`` has ``path``, ``modificationTime`` and ``content`` (as Spark's
     ``binaryFile`` source gives them). Decoding runs in the executors, one
-    Arrow batch at a time; a file never leaves its task.
+    file at a time; a file never leaves its task.
     """
     from pyspark.sql.pandas.types import to_arrow_schema
     from pyspark.sql.types import _parse_datatype_string
 
     spark_schema = _parse_datatype_string(SNAPSHOT_SCHEMA)
-    arrow_schema = to_arrow_schema(spark_schema)
-
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        feed_cls = feed_message_class()
-        for batch in batches:
-            rows = []
-            cols = batch.to_pydict()
-            for path, mtime, content in zip(cols["path"], cols["modificationTime"], cols["content"]):
-                received = None if mtime is None else int(mtime.timestamp() * 1000)
-                msg = feed_cls()
-                try:
-                    msg.ParseFromString(content or b"")
-                except Exception as exc:  # a corrupt file is reported, not raised
-                    rows.append({"path": path, "received_ms": received, "error": f"undecodable: {exc}",
-                                 "header": None, "entities": []})
-                    continue
-                header = _sub(msg, "header", ("gtfs_realtime_version", "incrementality", "timestamp"))
-                rows.append({"path": path, "received_ms": received, "error": None, "header": header,
-                             "entities": [_entity(i, e) for i, e in enumerate(msg.entity)]})
-            yield pa.RecordBatch.from_pylist(rows, schema=arrow_schema)
-
-    return files.select("path", "modificationTime", "content").mapInArrow(decode, spark_schema)
+    return (files.select("path", "modificationTime", "content")
+            .mapInArrow(file_decoder(to_arrow_schema(spark_schema)), spark_schema))
 
 
 def read_snapshot_files(spark: SparkSession, path: str) -> DataFrame:
