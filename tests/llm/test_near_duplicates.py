@@ -141,3 +141,12 @@ def test_anchors_are_never_broadcast(spark, capsys):
     linked_fingerprints(codes).explain()
     plan = capsys.readouterr().out
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
+def test_tables_of_fingerprints_are_never_broadcast(spark, capsys):
+    """Not even while they are small, as here."""
+    docs = spark.createDataFrame([(i, f"text number {i % 7}") for i in range(50)], "doc_id long, text string")
+    near_duplicates(docs).explain()
+    connected_components(docs.select("doc_id", F.lit(0).alias("first")), "doc_id", "first").explain()
+    plans = capsys.readouterr().out
+    assert "SortMergeJoin" in plans and "Broadcast" not in plans

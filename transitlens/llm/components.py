@@ -19,8 +19,8 @@ def connected_components(links: DataFrame, a: str, b: str) -> DataFrame:
     neighbour to its larger neighbours, then to its smaller ones. Trees flatten
     into stars in a logarithmic number of rounds. Nodes with very many links are
     no problem: smallest neighbours are aggregated before the shuffle, and the
-    join back to the links can be split by adaptive execution. Each round is
-    checkpointed to the shared folder. Links from a node to itself and links
+    join back to the links can be split by adaptive execution. No join broadcasts, so the
+    driver holds no nodes. Each round is checkpointed to the shared folder. Links from a node to itself and links
     with a NULL end are ignored; repeated links count once.
     """
     ensure_checkpoint_dir(links.sparkSession)
@@ -30,10 +30,10 @@ def connected_components(links: DataFrame, a: str, b: str) -> DataFrame:
     before = None
     while True:
         both = edges.union(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        edges = (both.join(_smallest(both), "u").where("v > u")
+        edges = (both.join(_smallest(both).hint("merge"), "u").where("v > u")
                  .select(F.col("v").alias("u"), F.col("m").alias("v")).distinct())
         least = _smallest(edges)
-        edges = (edges.join(least, "u").where("v > m").select(F.col("v").alias("u"), F.col("m").alias("v"))
+        edges = (edges.join(least.hint("merge"), "u").where("v > m").select(F.col("v").alias("u"), F.col("m").alias("v"))
                  .union(least).distinct().checkpoint())
         state = edges.agg(F.count("*"), F.bit_xor(F.xxhash64("u", "v"))).first()
         if state == before:

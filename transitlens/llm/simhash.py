@@ -141,14 +141,16 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", sh
     fingerprints are collapsed first, so a text copied millions of times is
     compared once. Rows are never dropped: NULL and empty texts share
     fingerprint 0 and form a group of their own; a repeated key keeps its rows.
+    Tables of fingerprints are joined by sorting: a few MB of them as files are small
+    enough for Spark to broadcast, but take many times that in the driver's memory.
     """
     rows = stored(docs.select(F.col(key).alias("id"), fingerprint(text, shingle_words).alias("code")),
                   "fingerprints")
     codes = stored(rows.groupBy("code").agg(F.min("id").alias("first_id")), "distinct-fingerprints")
     groups = connected_components(linked_fingerprints(codes, max_distance), "a", "b")
-    named = (codes.join(groups, codes["first_id"] == groups["node"], "left")
+    named = (codes.join(groups.hint("merge"), codes["first_id"] == groups["node"], "left")
              .select("code", F.coalesce("component", "first_id").alias("component_id")))
-    return rows.join(named, "code").select(F.col("id").alias(key), "code", "component_id")
+    return rows.join(named.hint("merge"), "code").select(F.col("id").alias(key), "code", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", shingle_words: int = 3,
