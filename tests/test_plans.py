@@ -24,7 +24,14 @@ def test_stored_pings_have_no_python_and_no_single_partition(spark, medium):
     ds = DataSet(spark, medium)
     plan = _plan(P.stored_positions(ds.positions, ds.polls))
     assert "EvalPython" not in plan and "SinglePartition" not in plan
-    assert "WindowGroupLimit" in plan
+    assert "partial_min(id" in plan and "ShuffledHashJoin" in plan
+
+
+def test_stored_pings_are_never_sorted(spark, medium):
+    """Sorting whole pings spills them to disk once a table is large."""
+    ds = DataSet(spark, medium)
+    plan = _plan(P.stored_positions(ds.positions, ds.polls))
+    assert "Sort " not in plan and "Window" not in plan
 
 
 def test_box_filter_reaches_the_scan(spark, medium):
