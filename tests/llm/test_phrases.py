@@ -6,9 +6,11 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from transitlens.llm.phrases import _TILE, collocations, count_codes, top_phrases
+from transitlens.llm.phrases import (_TILE, Frequent, Vocabulary, _bit, _numbered, collocations, count_codes,
+                                      top_phrases)
 
 ASCII_LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
@@ -65,3 +67,25 @@ def test_full_and_sparse_tiles_count_alike():
     codes, counts = count_codes(a, b, n_words)
     assert len(set(codes)) == len(codes)
     assert dict(zip(codes.tolist(), counts.tolist())) == Counter((a * n_words + b).tolist())
+
+
+def test_phrases_with_a_rare_part_are_not_counted():
+    """Of ``a b c``, ``b c`` is rare, so only the other phrases of three words get a code."""
+    vocabulary = Vocabulary("en", ["a", "b", "c"], True)
+    pairs = Frequent(20, np.zeros(1 << 17, dtype=np.uint8))
+    for code in (0 * 3 + 1, 1 * 3 + 0):
+        at = int(_bit("en", np.array([code]), 20)[0])
+        pairs.marks[at >> 3] |= 1 << (at & 7)
+    numbers = vocabulary.number_words(pa.array(["a", "b", "c", "a", "b", "a"]).dictionary_encode())
+    codes = vocabulary.codes(numbers, 3, [pairs])
+    assert (codes >= 0).tolist() == [False, False, False, True]
+    assert vocabulary.spell(codes[3:], 3).to_pylist() == ["a b a"]
+
+
+def test_as_many_words_are_numbered_as_allowed(spark):
+    """Half of all occurrences belong to one word; the others still get numbers up to the limit."""
+    counts = spark.createDataFrame([("en", f"w{i:02}", 10 + i) for i in range(20)] + [("en", "the", 5000)],
+                                   "lang string, phrase string, n long")
+    words, complete = _numbered(counts, 10, 12)
+    assert not complete and words["en"] == ["the"] + [f"w{i:02}" for i in range(19, 8, -1)]
+    assert _numbered(counts, 10, 21)[1]

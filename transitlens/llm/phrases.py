@@ -2,20 +2,21 @@
 
 Words are numbered by frequency, so that most pairs of neighbouring words fall into
 few tiles of the pair table. Tasks count full tiles with ``numpy.bincount`` in a
-dense array and sort the pairs of the others. Frequent pairs are numbered by frequency
-in turn and paired with the next word, and so on up to the longest phrase.
+dense array and sort the pairs of the others. A longer phrase is counted only where both its
+parts of one word less may be frequent, which a bit map of all frequent ones tells.
 
-What is numbered is held by every task, so only words and pairs with a least share of
-all occurrences are: their number is bounded by that share. Phrases with rarer
-words are counted by their text and lose nothing.
+What every task holds is bounded: the most frequent words and the bit maps. Phrases with
+other words are counted by their text and lose nothing.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
@@ -26,13 +27,15 @@ from transitlens.llm.common import stored, weighted_lookup
 #: Marks the end of a piece of text; it parts pieces itself, so no word is equal to it.
 _STOP = "."
 _STOPS = r"[.,;:!?\x0A-\x0D]"
-#: States of a word or phrase that has no number: rare for certain, perhaps frequent, interrupted by a stop.
-_RARE, _UNKNOWN, _BROKEN = -1, -2, -3
+#: States of a word or phrase that has no number: perhaps frequent, rare for certain, interrupted by a stop.
+_UNKNOWN, _RARE, _BROKEN = -1, -2, -3
 _TILE = 512
 _SLICE_BYTES = 2 << 20
 _PENDING = 1 << 19
 _ROWS = 1 << 16
 _COUNTS = "lang string, code long, phrase string, n long"
+#: A bit map has so many bits for every frequent phrase, as a power of two between these.
+_BITS_EACH, _LEAST_BITS, _MOST_BITS = 16, 15, 28
 
 
 def words_of(texts: pa.Array) -> pa.Array:
@@ -42,60 +45,73 @@ def words_of(texts: pa.Array) -> pa.Array:
     return pc.ascii_split_whitespace(pc.binary_join_element_wise(stop, spaced, stop, space)).flatten()
 
 
-class Numbered:
-    """Numbers of one language's frequent phrases of one length, 0 for the most frequent.
+def _hashes(words: pa.Array) -> np.ndarray:
+    return pd.util.hash_array(words.to_numpy(zero_copy_only=False).astype(object), categorize=False)
 
-    A phrase's code is its opening's number times the count of numbered words, plus its last
-    word's number. ``complete`` tells that all phrases with the least count are numbered.
-    """
 
-    def __init__(self, codes: np.ndarray, complete: bool):
-        self.complete = complete
-        self.order = np.argsort(codes).astype(np.int32)
-        self.sorted = codes[self.order]
-
-    def find(self, codes: np.ndarray) -> np.ndarray:
-        missing = _RARE if self.complete else _UNKNOWN
-        if not len(self.sorted):
-            return np.full(len(codes), missing)
-        at = np.minimum(np.searchsorted(self.sorted, codes), len(self.sorted) - 1)
-        return np.where(self.sorted[at] == codes, self.order[at], missing)
-
-    def codes(self) -> np.ndarray:
-        codes = np.empty_like(self.sorted)
-        codes[self.order] = self.sorted
-        return codes
+def _bit(lang: str, codes: np.ndarray, bits: int) -> np.ndarray:
+    """The place of each code in a bit map of two to the power of ``bits``."""
+    mixed = (codes.astype(np.uint64) ^ np.uint64(zlib.crc32(lang.encode()))) * np.uint64(0x9E3779B97F4A7C15)
+    return (mixed >> np.uint64(64 - bits)).astype(np.int64)
 
 
 @dataclass
+class Frequent:
+    """Tells which codes of one length may be frequent; a few rare ones pass, no frequent one is missed."""
+
+    bits: int
+    marks: np.ndarray
+
+    def may_hold(self, lang: str, codes: np.ndarray) -> np.ndarray:
+        at = _bit(lang, codes, self.bits)
+        return (self.marks[at >> 3] >> (at & 7).astype(np.uint8)) & 1 == 1
+
+
 class Vocabulary:
-    """One language's numbered words, by frequency, and its numbered phrases of two words, three words, ..."""
+    """One language's numbered words, 0 for the most frequent.
+
+    A phrase's code has its words' numbers as digits. ``complete`` tells that all words with the
+    least count are numbered.
+    """
 
-    words: pa.Array
-    complete: bool
-    phrases: list[Numbered]
+    def __init__(self, lang: str, words: list[str], complete: bool):
+        self.lang, self.words = lang, pa.array(words, pa.string())
+        self.hashes, self.order = np.unique(_hashes(self.words), return_index=True)
+        self.order = self.order.astype(np.int32)
+        self.complete = complete and len(self.hashes) == len(words)
 
     def number_words(self, words: pa.DictionaryArray) -> np.ndarray:
-        """Looked up in Arrow, so that no task holds a Python object for every word."""
-        missing = _RARE if self.complete else _UNKNOWN
-        of_entry = pc.fill_null(pc.index_in(words.dictionary, value_set=self.words), missing).to_numpy().astype(np.int64)
-        of_entry[pc.equal(words.dictionary, _STOP).to_numpy(zero_copy_only=False)] = _BROKEN
+        """Looked up by hash and compared, so that no task builds a table of all numbered words."""
+        entries = words.dictionary
+        of_entry = np.full(len(entries), _RARE if self.complete else _UNKNOWN, dtype=np.int64)
+        if len(self.words):
+            at = self.order[np.minimum(np.searchsorted(self.hashes, _hashes(entries)), len(self.hashes) - 1)]
+            same = pc.equal(self.words.take(pa.array(at)), entries).to_numpy(zero_copy_only=False)
+            of_entry[same] = at[same]
+        of_entry[pc.equal(entries, _STOP).to_numpy(zero_copy_only=False)] = _BROKEN
         return of_entry[words.indices.to_numpy()]
 
-    def combine(self, openings: np.ndarray, lasts: np.ndarray) -> np.ndarray:
-        """Codes of openings followed by words; where one has no number, the state that weighs most."""
-        worst = np.where((openings == _BROKEN) | (lasts == _BROKEN), _BROKEN,
-                         np.where((openings == _RARE) | (lasts == _RARE), _RARE, _UNKNOWN))
-        return np.where((openings >= 0) & (lasts >= 0), openings * max(1, len(self.words)) + lasts, worst)
+    def codes(self, numbers: np.ndarray, length: int, frequent: list[Frequent]) -> np.ndarray:
+        """The code of every phrase of ``length`` words, or the state that weighs most among its parts.
+
+        ``frequent`` belongs to phrases of two words, three words, ... Phrases too long for a code are unknown.
+        """
+        codes = numbers
+        for size in range(2, length + 1):
+            if 2 < size <= len(frequent) + 2:
+                coded = np.flatnonzero(codes >= 0)
+                codes[coded[~frequent[size - 3].may_hold(self.lang, codes[coded])]] = _RARE
+            worst = np.minimum(codes[:-1], codes[1:])
+            fits = len(self.words) ** size < 1 << 63
+            codes = np.where(worst < 0, worst, codes[:-1] * len(self.words) + numbers[size - 1:] if fits else _UNKNOWN)
+        return codes
 
     def spell(self, codes: np.ndarray, length: int) -> pa.Array:
         """The phrases behind codes of ``length`` words."""
         parts = []
-        for shorter in range(length - 2, -1, -1):
-            openings, lasts = np.divmod(codes, len(self.words))
+        for _ in range(length):
+            codes, lasts = np.divmod(codes, max(1, len(self.words)))
             parts.append(self.words.take(pa.array(lasts)))
-            codes = self.phrases[shorter - 1].codes()[openings] if shorter else openings
-        parts.append(self.words.take(pa.array(codes)))
         return pc.binary_join_element_wise(*reversed(parts), " ")
 
 
@@ -147,7 +163,7 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _speller(vocabularies: dict[str, Vocabulary], length: int):
-    """Puts the text of phrases in place of their codes."""
+    """Adds the text of phrases to their codes."""
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -155,39 +171,33 @@ def _speller(vocabularies: dict[str, Vocabulary], length: int):
                 rows = batch.filter(pc.equal(batch.column("lang"), lang))
                 spelled, coded = rows.filter(pc.is_null(rows.column("code"))), rows.filter(pc.is_valid(rows.column("code")))
                 yield from _batches(lang, spelled.column("n"), phrase=spelled.column("phrase"))
-                yield from _batches(lang, coded.column("n"), phrase=vocabularies[lang].spell(
+                yield from _batches(lang, coded.column("n"), code=coded.column("code"), phrase=vocabularies[lang].spell(
                     coded.column("code").to_numpy(), length))
 
     return spell
 
 
-def _phrase_counter(vocabularies: dict[str, Vocabulary], length: int):
+def _phrase_counter(vocabularies: dict[str, Vocabulary], length: int, frequent: list[Frequent]):
     """A counter of all phrases of ``length`` words that may be frequent."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pending: dict[str, list[tuple[np.ndarray, np.ndarray]]] = {}
+        pending: dict[str, list[np.ndarray]] = {}
 
         def counted() -> Iterator[pa.RecordBatch]:
             for lang in list(pending):
-                openings, lasts = (np.concatenate(side) for side in zip(*pending.pop(lang)))
-                codes, counts = count_codes(openings, lasts, len(vocabularies[lang].words))
+                codes, n_words = np.concatenate(pending.pop(lang)), max(1, len(vocabularies[lang].words))
+                codes, counts = (count_codes(*np.divmod(codes, n_words), n_words) if length == 2
+                                 else np.unique(codes, return_counts=True))
                 yield from _batches(lang, pa.array(counts), code=pa.array(codes))
 
         for batch in batches:
             for lang, texts in _slices(batch):
-                known, words = vocabularies[lang], words_of(texts).dictionary_encode()
-                numbers = known.number_words(words)
-                openings = numbers
-                for i, shorter in enumerate(known.phrases[:length - 2], start=1):
-                    codes = known.combine(openings[:-1], numbers[i:])
-                    openings = np.where(codes >= 0, shorter.find(codes), codes)
-                openings, lasts = openings[:-1], numbers[length - 1:]
-                both = (openings >= 0) & (lasts >= 0)
-                pending.setdefault(lang, []).append((openings[both], lasts[both]))
-                if sum(len(o) for parts in pending.values() for o, _ in parts) >= _PENDING:
+                words = words_of(texts).dictionary_encode()
+                codes = vocabularies[lang].codes(vocabularies[lang].number_words(words), length, frequent)
+                pending.setdefault(lang, []).append(codes[codes >= 0])
+                if sum(len(part) for parts in pending.values() for part in parts) >= _PENDING:
                     yield from counted()
-                loose = np.flatnonzero(known.combine(openings, lasts) == _UNKNOWN)
-                loose = loose[~both[loose]]
+                loose = np.flatnonzero(codes == _UNKNOWN)
                 if len(loose):
                     spelled = [words.dictionary.take(words.indices.take(pa.array(loose + i))) for i in range(length)]
                     counts = pc.binary_join_element_wise(*spelled, " ").value_counts()
@@ -198,34 +208,36 @@ def _phrase_counter(vocabularies: dict[str, Vocabulary], length: int):
 
 
 def _numbered(counts: DataFrame, least: int, most: int) -> tuple[dict[str, list[str]], bool]:
-    """Each language's most frequent phrases in order, and whether these are all with the ``least`` count.
-
-    A phrase is taken if it makes up at least one part in ``most`` of all occurrences, so
-    there are at most ``most``.
-    """
+    """Each language's most frequent words in order, ``most`` in all, and whether these are all with the ``least`` count."""
+    # At most ``most`` words make up one part in ``most`` of all occurrences each, so only lower counts need a closer look.
     total = counts.agg(F.sum("n")).first()[0] or 0
     threshold = max(least, -(-total // most))
+    with_count = dict(counts.where(F.col("n") >= least).groupBy(F.least("n", F.lit(threshold)).alias("n")).count().collect())
+    taken = with_count.get(threshold, 0)
+    while threshold > least and taken + with_count.get(threshold - 1, 0) <= most:
+        threshold -= 1
+        taken += with_count.get(threshold, 0)
     rows = counts.where(F.col("n") >= threshold).toArrow().to_pandas().sort_values(["n", "phrase"], ascending=[False, True])
     return {lang: group["phrase"].tolist() for lang, group in rows.groupby("lang")}, threshold <= least
 
 
-def _numbered_phrases(vocabulary: Vocabulary, phrases: list[str], complete: bool) -> Numbered:
-    """Numbers for ``phrases``; those with a part that has no number are left to be counted by text."""
-    codes = []
-    words = {word: number for number, word in enumerate(vocabulary.words.to_pylist())}
-    shorter = [dict(zip(numbers.sorted.tolist(), numbers.order.tolist())) for numbers in vocabulary.phrases]
-    for phrase in phrases:
-        first, *rest = phrase.split(" ")
-        code = words.get(first)
-        for i, word in enumerate(rest):
-            last = words.get(word)
-            opening = code if i == 0 else shorter[i - 1].get(code)
-            code = None if last is None or opening is None else opening * len(vocabulary.words) + last
-            if code is None:
-                break
-        if code is not None:
-            codes.append(code)
-    return Numbered(np.array(codes, dtype=np.int64), complete and len(codes) == len(phrases))
+def _frequent(counts: DataFrame) -> Frequent:
+    """The bit map of all codes in ``counts``."""
+    coded = counts.where("code is not null").select("lang", "code")
+    bits = min(_MOST_BITS, max(_LEAST_BITS, (coded.count() * _BITS_EACH).bit_length()))
+
+    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for lang in pc.unique(batch.column("lang")).to_pylist():
+                codes = batch.filter(pc.equal(batch.column("lang"), lang)).column("code").to_numpy()
+                yield pa.RecordBatch.from_arrays([pa.array(_bit(lang, codes, bits) + 1)], ["place"])
+
+    parts = (coded.mapInArrow(places, "place long").groupBy(F.bitmap_bucket_number("place").alias("part"))
+             .agg(F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("marks")).collect())
+    marks = np.zeros(1 << (bits - 3), dtype=np.uint8)
+    for part, found in parts:
+        marks[(part - 1) * len(found):part * len(found)] = np.frombuffer(found, dtype=np.uint8)
+    return Frequent(bits, marks)
 
 
 def _summed(texts: DataFrame, counter, least: int) -> DataFrame:
@@ -249,8 +261,7 @@ def collocations(docs: DataFrame, text: str = "text", lang: str = "lang", longes
     times; ``score`` is a*a/(l*r) in millionths for the cut where that is lowest. ``n``
     counts all words of the language. A phrase that lies in a longer one with at least
     ``covered_percent`` of its occurrences is left out. NULL texts count as
-    empty and NULL languages as ``und``. At most ``numbered`` words, and as many phrases of each length, are
-    held by a task.
+    empty and NULL languages as ``und``. At most ``numbered`` words are held by a task.
     """
     texts = docs.select(F.coalesce(F.col(lang), F.lit("und")).alias("lang"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     every = stored(_summed(texts, _count_words, 1).drop("code"), "words")
@@ -258,14 +269,14 @@ def collocations(docs: DataFrame, text: str = "text", lang: str = "lang", longes
     langs = [r.lang for r in texts.select("lang").distinct().collect()]
     counts = [every.where(F.col("n") >= least)]
     words, complete = _numbered(every, least, numbered)
-    known = {x: Vocabulary(pa.array(words.get(x, []), pa.string()), complete, []) for x in langs}
+    known = {x: Vocabulary(x, words.get(x, []), complete) for x in langs}
+    frequent: list[Frequent] = []
     for length in range(2, longest + 1):
-        frequent = _summed(texts, _phrase_counter(known, length), least).mapInArrow(_speller(known, length), _COUNTS)
-        counts.append(stored(frequent.drop("code"), f"phrases-{length}"))
+        found = stored(_summed(texts, _phrase_counter(known, length, frequent), least).mapInArrow(_speller(known, length), _COUNTS),
+                       f"phrases-{length}")
+        counts.append(found.drop("code"))
         if length < longest:
-            phrases, complete = _numbered(counts[-1], least, numbered)
-            for x, vocabulary in known.items():
-                vocabulary.phrases.append(_numbered_phrases(vocabulary, phrases.get(x, []), complete))
+            frequent.append(_frequent(found))
 
     found = counts[1]
     for table in counts[2:]:
