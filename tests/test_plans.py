@@ -34,6 +34,12 @@ def test_stored_pings_are_never_sorted(spark, medium):
     assert "Sort " not in plan and "Window" not in plan
 
 
+def test_digest_and_grid_are_not_one_method(spark, medium):
+    """The JVM doesn't compile the long method that Spark makes of both, which is then several times slower."""
+    ds = DataSet(spark, medium)
+    assert _plan(P.stored_positions(ds.positions, ds.polls)).count(f"Coalesce {P.EVERY_PARTITION}") >= 2
+
+
 def test_box_filter_reaches_the_scan(spark, medium):
     plan = _plan(observed.within_latlon_box(spark, medium))
     assert "PushedFilters: [IsNotNull(latitude), IsNotNull(longitude), GreaterThanOrEqual(latitude,53.0)" in plan
