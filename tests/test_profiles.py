@@ -91,3 +91,18 @@ def test_a_frequent_value_is_known_only_beyond_the_error_of_the_sketch(spark):
     assert (found["all", "rare"]["distinct"], found["all", "rare"]["top_freq"]) == (3, 3)
     assert (found["all", "nothing"]["count"], found["all", "nothing"]["distinct"]) == (0, 0)
     assert found["none", "unique"]["count"] == 0 and found["none", "unique"]["top"] is None
+
+
+@pytest.mark.parametrize("describe", [quality.profile, quality.approximate_profile])
+def test_values_are_counted_without_sorting_them(spark, describe):
+    """A sort over the values of all columns spills to disk once a table is large."""
+    rows = spark.range(100).select(F.col("id").cast("string").alias("name"), (F.col("id") % 7).alias("number"))
+    plan = describe(rows, {"all": F.lit(True)})._jdf.queryExecution().executedPlan().toString()
+    assert "SortAggregate(key=[scope" not in plan
+
+
+def test_missing_values_are_no_frequent_value(spark):
+    rows = spark.range(30_000).select(F.when(F.col("id") % 3 == 0, F.col("id")).alias("number"))
+    sketched = quality._sketches(rows, {"all": F.lit(True)})
+    assert all(v["item"] is not None for v in sketched.first()["frequent"])
+    assert "number" not in quality._frequent_values(sketched)
